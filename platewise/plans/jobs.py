@@ -17,11 +17,12 @@ from pyspark.sql.types import DateType, StructField
 
 from platewise.operators import churn as churn_ops
 from platewise.operators import customers as cust
-from platewise.operators import reports
+from platewise.operators import dates, diagnostics, quality, reports
 from platewise.operators.conform import (
     SILVER_ITEM_COLUMNS,
     SILVER_OPTION_COLUMNS,
     accepted_item_rows,
+    loyalty_text,
     usable_option_rows,
 )
 from platewise.operators.orders import FCT_ORDER_COLUMNS, option_totals as _option_totals
@@ -330,3 +331,130 @@ def winback_rate(spark: SparkSession, source_dir: str, as_of: _dt.date | None =
         as_of = latest - _dt.timedelta(days=30) if latest is not None else None
     fct = tables.fct_order
     return cust.winback(fct, as_of)
+
+
+# Quality.
+
+
+def _suite_result(tables: OrderTables, df: DataFrame, suite: str, revenue_rule: bool) -> DataFrame:
+    return quality.run_suite(df, tables.quality_suites, suite, revenue_rule=revenue_rule)
+
+
+def validate_fct_order_suite(spark: SparkSession, source_dir: str, suite: str = "gold_fct_order") -> DataFrame:
+    """The order fact against a stored suite plus the revenue rule, in one pass."""
+    tables = OrderTables(spark, source_dir)
+    return _suite_result(tables, tables.fct_order, suite, revenue_rule=True)
+
+
+def validate_raw_items_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines of accepted batches, as text, against the raw suite."""
+    tables = OrderTables(spark, source_dir)
+    rows = accepted_item_rows(tables.item_rows, tables.header_check)
+    raw = rows.select(
+        "order_id",
+        "lineitem_id",
+        "restaurant_id",
+        "user_id",
+        "creation_time_utc",
+        "item_price",
+        "item_quantity",
+        loyalty_text(rows).alias("is_loyalty_member"),
+    )
+    return _suite_result(tables, raw, "raw_order_items", revenue_rule=False)
+
+
+def validate_silver_items_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines against the silver suite."""
+    tables = OrderTables(spark, source_dir)
+    silver = tables.silver_items.select(*SILVER_ITEM_COLUMNS)
+    return _suite_result(tables, silver, "silver_order_items", revenue_rule=False)
+
+
+def profile_fct_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, NULL share per column and numeric ranges of the order fact."""
+    return quality.profile(OrderTables(spark, source_dir).fct_order)
+
+
+def validate_batch_against_baseline(spark: SparkSession, source_dir: str, month=None) -> DataFrame:
+    """One month of the fact against rules from the previous month's profile, then the revenue rule."""
+    fct = OrderTables(spark, source_dir).fct_order
+    if month is None:
+        month = fct.agg(F.max(F.trunc("order_date", "month"))).first()[0]
+    month_start = F.lit(month).cast("date")
+    in_month = F.trunc("order_date", "month") == month_start
+    in_prior = F.trunc("order_date", "month") == F.add_months(month_start, -1)
+    return quality.validate_against_baseline(fct.where(in_month), fct.where(in_prior))
+
+
+# Calendar.
+
+
+def typed_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipped calendar file, typed."""
+    return dates.typed_calendar(OrderTables(spark, source_dir).calendar_days)
+
+
+def date_dim(
+    spark: SparkSession,
+    source_dir: str,
+    start: _dt.date = _dt.date(2023, 1, 1),
+    end: _dt.date = _dt.date(2024, 12, 31),
+) -> DataFrame:
+    """The calendar dimension generated for a date range from the holiday list."""
+    return dates.date_dim(spark, start, end, OrderTables(spark, source_dir).holiday_dates)
+
+
+def sales_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per calendar day on holidays, weekends and weekdays."""
+    tables = OrderTables(spark, source_dir)
+    fct = tables.fct_order
+    bounds = fct.agg(F.min("order_date"), F.max("order_date")).first()
+    if bounds[0] is None:
+        return spark.createDataFrame(
+            [],
+            "day_type string, days bigint, orders bigint, revenue_net double, "
+            "orders_per_day double, revenue_per_day double",
+        )
+    calendar = dates.date_dim(spark, bounds[0], bounds[1], tables.holiday_dates)
+    return dates.sales_by_day_type(fct, calendar)
+
+
+# Ingestion diagnostics.
+
+
+def quarantine_bad_item_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines that cannot load cleanly, with every reason, stored by ingest date."""
+    tables = OrderTables(spark, source_dir)
+    bad = diagnostics.quarantine_bad_item_rows(tables.item_rows, tables.header_check)
+    path = source_area(spark, source_dir, "rebuild", "quarantine_order_items")
+    write_partitions(bad, path, by=("ingest_dt",), dynamic=False)
+    return spark.read.parquet(path).select(*diagnostics.QUARANTINE_COLUMNS)
+
+
+def duplicate_bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines delivered more than once, within a file or through re-sent files."""
+    return diagnostics.duplicate_bronze_rows(OrderTables(spark, source_dir).item_rows)
+
+
+def late_arrivals_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per accepted ingest date: lines on time, days late, weeks late or undated."""
+    tables = OrderTables(spark, source_dir)
+    return diagnostics.late_arrivals_by_batch(tables.silver_items, tables.header_check)
+
+
+def orphan_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Options whose order never arrives, and the option amount the fact drops."""
+    tables = OrderTables(spark, source_dir)
+    return diagnostics.orphan_options(tables.silver_options, tables.silver_items)
+
+
+def cross_batch_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per options ingest date: options with their lines, in another batch, or with none."""
+    tables = OrderTables(spark, source_dir)
+    return diagnostics.cross_batch_options(tables.silver_options, tables.silver_items)
+
+
+def batch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and ingest date: raw rows against rows loaded, problem rows and amount."""
+    tables = OrderTables(spark, source_dir)
+    return diagnostics.batch_reconciliation(tables.item_rows, tables.option_rows, tables.header_check)
