@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField
 
 from platewise.operators import churn as churn_ops
 from platewise.operators import customers as cust
-from platewise.operators import dates, diagnostics, quality, reports
+from platewise.operators import approx, dates, diagnostics, models, quality, reports
 from platewise.operators.conform import (
     SILVER_ITEM_COLUMNS,
     SILVER_OPTION_COLUMNS,
@@ -458,3 +458,79 @@ def batch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed and ingest date: raw rows against rows loaded, problem rows and amount."""
     tables = OrderTables(spark, source_dir)
     return diagnostics.batch_reconciliation(tables.item_rows, tables.option_rows, tables.header_check)
+
+
+# Approximate aggregates.
+
+
+def approx_distinct_customers_by_location_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location and month: exact orders and sketched distinct customers."""
+    return approx.approx_distinct_customers_by_location_month(OrderTables(spark, source_dir).fct_order)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location: approximate median, 90th and 99th percentile of net order value."""
+    return approx.approx_order_value_quantiles(OrderTables(spark, source_dir).fct_order)
+
+
+def approx_top_items(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The twenty best-selling menu items by units."""
+    return approx.top_items_by_units(OrderTables(spark, source_dir).silver_items, k)
+
+
+# Models.
+
+
+def _model_dir(spark: SparkSession, source_dir: str, name: str, trained_on: _dt.date) -> str:
+    return source_area(spark, source_dir, "models", f"{name}_trained_{trained_on.isoformat()}")
+
+
+def _save_evaluation(spark, path: str, metric: str, value: float, trained_on, scored_on) -> None:
+    spark.createDataFrame(
+        [(metric, float(value), trained_on, scored_on)],
+        "metric string, value double, trained_on date, scored_on date",
+    ).write.mode("overwrite").parquet(path + "/evaluation")
+
+
+def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train at L - 135 on who did not order in the next 45 days; score every customer at L - 45.
+
+    The fitted pipeline is stored with its training date, next to its
+    evaluation (ROC AUC against the true outcome after the scoring date).
+    """
+    fct = OrderTables(spark, source_dir).fct_order.persist()
+    latest = fct.agg(F.max("order_date")).first()[0]
+    train_on, score_on = latest - _dt.timedelta(days=135), latest - _dt.timedelta(days=45)
+    model = models.train_churn_model(models.churn_training_set(fct, train_on))
+    path = _model_dir(spark, source_dir, "churn", train_on)
+    model.write().overwrite().save(path + "/model")
+    scores = models.score_churn(model, models._snapshot_at(fct, score_on)).persist()
+    truth = models.churn_training_set(fct, score_on)
+    _save_evaluation(spark, path, "area_under_roc", models.churn_auc(scores, truth), train_on, score_on)
+    return scores
+
+
+def clv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train at L - 180 on the next 90 days' net revenue; forecast every customer at L - 90."""
+    fct = OrderTables(spark, source_dir).fct_order.persist()
+    latest = fct.agg(F.max("order_date")).first()[0]
+    train_on, score_on = latest - _dt.timedelta(days=180), latest - _dt.timedelta(days=90)
+    model = models.train_clv_model(models.clv_training_set(fct, train_on))
+    path = _model_dir(spark, source_dir, "clv", train_on)
+    model.write().overwrite().save(path + "/model")
+    return models.score_clv(model, models._snapshot_at(fct, score_on))
+
+
+def daily_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders per location for the last 28 days, from rows dated before them."""
+    fct = OrderTables(spark, source_dir).fct_order
+    latest = fct.agg(F.max("order_date")).first()[0]
+    return models.forecast_daily_orders(fct, latest - _dt.timedelta(days=27), horizon_days=28)
+
+
+def rfm_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Customers on the latest snapshot day clustered on recency, frequency and monetary value."""
+    tables = OrderTables(spark, source_dir)
+    latest = tables.latest_order_date()
+    snapshot = cust.customer_day_for_dates(tables.fct_order, [latest])
+    return models.rfm_clusters(snapshot, k=k)
