@@ -36,7 +36,8 @@ SILVER_OPTION_COLUMNS = [f.name for f in SILVER_ORDER_OPTIONS.fields]
 
 
 def _text(df: DataFrame, name: str):
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+    """A raw text column, typed as string; NULL when the frame lacks it."""
+    return F.col(name).cast("string") if name in df.columns else F.lit(None).cast("string")
 
 
 def loyalty_text(df: DataFrame):
