@@ -173,13 +173,21 @@ def default_snapshot_dates(latest: _dt.date, compare_days: int = 30):
     return [latest - _dt.timedelta(days=compare_days), latest]
 
 
-def latest_snapshot(snapshot: DataFrame) -> DataFrame:
-    """Rows at the table-wide latest ``dt`` (an uncorrelated scalar subquery)."""
+def latest_snapshot(snapshot: DataFrame, as_of=None) -> DataFrame:
+    """Rows at the latest ``dt``: ``as_of`` when the caller knows it, else a scalar subquery.
+
+    On a stored table partitioned by ``dt`` a known date prunes every other
+    partition at planning time; the subquery form still prunes at run time.
+    """
+    if as_of is not None:
+        return snapshot.where(F.col("dt") == F.lit(as_of))
     return snapshot.where(F.col("dt") == snapshot.agg(F.max("dt")).scalar())
 
 
-def lagged_snapshot(snapshot: DataFrame, days: int = 30) -> DataFrame:
-    """Rows at exactly the latest ``dt`` minus ``days``."""
+def lagged_snapshot(snapshot: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+    """Rows at exactly the latest ``dt`` (or ``as_of``) minus ``days``."""
+    if as_of is not None:
+        return snapshot.where(F.col("dt") == F.lit(as_of - _dt.timedelta(days=days)))
     return snapshot.where(F.col("dt") == snapshot.agg(F.date_sub(F.max("dt"), days)).scalar())
 
 
@@ -188,10 +196,11 @@ def churn_indicators(
     order_gaps: DataFrame,
     risk_days: int = 45,
     compare_days: int = 30,
+    as_of=None,
 ) -> DataFrame:
     """Per customer on the latest snapshot day: recency, activity, at-risk flag, gap, spend change."""
-    now = latest_snapshot(snapshot)
-    prior = lagged_snapshot(snapshot, compare_days).select(
+    now = latest_snapshot(snapshot, as_of)
+    prior = lagged_snapshot(snapshot, compare_days, as_of).select(
         "customer_id", F.col("revenue_30d").alias("_prior")
     )
     change = F.try_divide(F.col("revenue_30d") - F.col("_prior"), F.col("_prior"))
@@ -213,9 +222,9 @@ def churn_indicators(
     )
 
 
-def customer_segmentation(snapshot: DataFrame, loyal: DataFrame) -> DataFrame:
+def customer_segmentation(snapshot: DataFrame, loyal: DataFrame, as_of=None) -> DataFrame:
     """Customers on the latest snapshot day by value band, RFM segment and ever-loyal flag."""
-    now = latest_snapshot(snapshot)
+    now = latest_snapshot(snapshot, as_of)
     return (
         now.join(loyal, "customer_id", "left")
         .withColumn("is_loyalty_member", F.coalesce(F.col("is_loyalty_member"), F.lit(False)))
@@ -224,10 +233,12 @@ def customer_segmentation(snapshot: DataFrame, loyal: DataFrame) -> DataFrame:
     )
 
 
-def rfm_transitions(snapshot: DataFrame, days: int = 30) -> DataFrame:
+def rfm_transitions(snapshot: DataFrame, days: int = 30, as_of=None) -> DataFrame:
     """How customers present on the latest day moved between RFM segments over ``days``."""
-    now = latest_snapshot(snapshot).select("customer_id", F.col("rfm_segment").alias("segment_after"))
-    before = lagged_snapshot(snapshot, days).select(
+    now = latest_snapshot(snapshot, as_of).select(
+        "customer_id", F.col("rfm_segment").alias("segment_after")
+    )
+    before = lagged_snapshot(snapshot, days, as_of).select(
         "customer_id", F.col("rfm_segment").alias("segment_before")
     )
     return (

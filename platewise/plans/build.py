@@ -117,5 +117,14 @@ class OrderTables:
         return fct_order(self.item_totals, self.option_totals)
 
     def latest_order_date(self):
-        """Latest non-NULL order date of the fact (one small aggregate job)."""
-        return self.fct_order.agg(F.max("order_date")).first()[0]
+        """Latest non-NULL order date of the fact (computed once per instance)."""
+        return self._latest_order_date
+
+    @cached_property
+    def _latest_order_date(self):
+        """Latest non-NULL order date of the fact.
+
+        Fact dates are exactly the order dates of silver lines, so the maximum
+        is taken over the lines: one scan, no aggregation or join.
+        """
+        return self.silver_items.agg(F.max("order_date")).first()[0]

@@ -276,7 +276,8 @@ def fct_customer_day_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _churn(tables: OrderTables) -> DataFrame:
     fct = tables.fct_order
-    return cust.churn_indicators(_snapshot(tables), reports.avg_order_gap(fct))
+    latest = tables.latest_order_date()
+    return cust.churn_indicators(_snapshot(tables), reports.avg_order_gap(fct), as_of=latest)
 
 
 def churn_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +306,10 @@ def at_risk_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _segmentation(tables: OrderTables) -> DataFrame:
-    return cust.customer_segmentation(_snapshot(tables), reports.ever_loyal(tables.fct_order))
+    latest = tables.latest_order_date()
+    return cust.customer_segmentation(
+        _snapshot(tables), reports.ever_loyal(tables.fct_order), as_of=latest
+    )
 
 
 def customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +324,8 @@ def segment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How customers moved between RFM segments over the last 30 days."""
-    return cust.rfm_transitions(_snapshot(OrderTables(spark, source_dir)), 30)
+    tables = OrderTables(spark, source_dir)
+    return cust.rfm_transitions(_snapshot(tables), 30, as_of=tables.latest_order_date())
 
 
 def winback_rate(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
