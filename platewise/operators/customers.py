@@ -114,13 +114,14 @@ def customer_day_range(
 ) -> DataFrame:
     """Snapshot rows for every day from ``start`` to ``end``, idle days included.
 
-    ``end`` defaults to the latest order date; ``start`` to the earliest. Each
+    ``end`` defaults to the latest order date of any fact row (guest orders
+    included); ``start`` to the earliest. Each
     customer appears from their first order day. History before ``start``
     still feeds lifetime and trailing measures.
     """
     daily = daily_customer_orders(fct)
     if end is None:
-        end = daily.agg(F.max("order_date")).first()[0]
+        end = fct.agg(F.max("order_date")).first()[0]
     if end is None:
         return fct.sparkSession.createDataFrame([], FCT_CUSTOMER_DAY)
     per_customer = Window.partitionBy("customer_id").orderBy("order_date")
