@@ -404,6 +404,177 @@ GROUP BY 1, 2, 3
     SNAPSHOT_CTES,
 )
 
+
+LOYALTY_LIFETIME_VALUE_SQL = _with(
+    """
+SELECT loyal AS is_loyalty_member, count(*) AS customers,
+       CAST(avg(lifetime) AS DOUBLE) AS avg_lifetime_revenue, avg(n) AS avg_orders
+FROM (
+    SELECT customer_id,
+           coalesce(sum(CAST(revenue_net AS DECIMAL(38, 6))), 0) AS lifetime,
+           count(*) AS n,
+           bool_or(coalesce(is_loyalty_member, FALSE)) AS loyal
+    FROM fct_order WHERE customer_id IS NOT NULL GROUP BY 1
+) GROUP BY 1
+"""
+)
+
+DISCOUNT_SHARE_BY_LOCATION_MONTH_SQL = _with(
+    """
+SELECT restaurant_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       count(*) AS orders,
+       count(*) FILTER (WHERE has_discount) AS discounted_orders,
+       CAST(count(*) FILTER (WHERE has_discount) AS DOUBLE) / count(*) AS discount_share,
+       CAST(sum(CAST(revenue_gross AS DECIMAL(38, 6))) AS DOUBLE) AS revenue_gross,
+       CAST(sum(CAST(revenue_net AS DECIMAL(38, 6))) AS DOUBLE) AS revenue_net,
+       CAST(sum(CAST(revenue_net AS DECIMAL(38, 6))) AS DOUBLE)
+           / nullif(CAST(sum(CAST(revenue_gross AS DECIMAL(38, 6))) AS DOUBLE), 0)
+           AS net_to_gross_ratio
+FROM fct_order GROUP BY 1, 2
+"""
+)
+
+TOP_CUSTOMERS_BY_LOCATION_SQL = _with(
+    """
+SELECT restaurant_id, CAST(rank AS INTEGER) AS rank, customer_id, revenue_net, orders FROM (
+    SELECT restaurant_id, customer_id, revenue_net, orders,
+           row_number() OVER (PARTITION BY restaurant_id
+                              ORDER BY revenue_net DESC NULLS LAST, orders DESC, customer_id) AS rank
+    FROM (
+        SELECT restaurant_id, customer_id,
+               CAST(sum(CAST(revenue_net AS DECIMAL(38, 6))) AS DOUBLE) AS revenue_net,
+               count(*) AS orders
+        FROM fct_order WHERE restaurant_id IS NOT NULL AND customer_id IS NOT NULL
+        GROUP BY 1, 2
+    )
+) WHERE rank <= 10
+"""
+)
+
+CUSTOMER_MONTHLY_COHORTS_SQL = _with(
+    """
+SELECT k.cohort_month, k.month_offset, s.cohort_size, k.active_customers,
+       CAST(k.active_customers AS DOUBLE) / s.cohort_size AS retention
+FROM cohort_counts k JOIN cohort_sizes s USING (cohort_month)
+""",
+    """
+active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+    FROM fct_order WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), cohorts AS (
+    SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1
+), cohort_counts AS (
+    SELECT c.cohort_month,
+           CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS month_offset,
+           count(*) AS active_customers
+    FROM active a JOIN cohorts c USING (customer_id) GROUP BY 1, 2
+), cohort_sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+""",
+)
+
+ITEM_CATEGORY_MIX_SQL = _with(
+    """
+SELECT restaurant_id, item_category, lines, units, CAST(gross AS DOUBLE) AS gross,
+       CAST(gross AS DOUBLE) / nullif(CAST(sum(gross) OVER (PARTITION BY restaurant_id) AS DOUBLE), 0)
+           AS share_of_location
+FROM (
+    SELECT restaurant_id, item_category, count(*) AS lines,
+           CAST(sum(item_quantity) AS BIGINT) AS units,
+           sum(CAST(item_price AS DECIMAL(18, 6)) * item_quantity) AS gross
+    FROM silver_items GROUP BY 1, 2
+)
+"""
+)
+
+LATE_ARRIVALS_BY_BATCH_SQL = _with(
+    """
+SELECT d.ingest_dt,
+       coalesce(count(s.ingest_dt), 0) AS lines,
+       count(*) FILTER (WHERE datediff('day', s.order_date, s.ingest_dt) <= 1) AS on_time,
+       count(*) FILTER (WHERE datediff('day', s.order_date, s.ingest_dt) BETWEEN 2 AND 7) AS late_2_7,
+       count(*) FILTER (WHERE datediff('day', s.order_date, s.ingest_dt) BETWEEN 8 AND 30) AS late_8_30,
+       count(*) FILTER (WHERE datediff('day', s.order_date, s.ingest_dt) > 30) AS late_over_30,
+       count(*) FILTER (WHERE s.ingest_dt IS NOT NULL AND s.order_date IS NULL) AS undated,
+       CAST(max(datediff('day', s.order_date, s.ingest_dt)) AS INTEGER) AS max_lag_days
+FROM (SELECT DISTINCT ingest_dt FROM header_check WHERE feed = 'order_items' AND batch_accepted) d
+LEFT JOIN silver_items s ON s.ingest_dt = d.ingest_dt
+GROUP BY 1
+"""
+)
+
+ORPHAN_OPTIONS_SQL = _with(
+    """
+SELECT o.order_id, count(*) AS option_rows,
+       CAST(sum(CAST(o.option_price AS DECIMAL(18, 6)) * o.option_quantity) AS DOUBLE) AS option_net,
+       min(o.ingest_dt) AS first_ingest_dt, max(o.ingest_dt) AS last_ingest_dt
+FROM silver_options o
+WHERE o.order_id IS NULL OR o.order_id NOT IN (
+    SELECT order_id FROM silver_items WHERE order_id IS NOT NULL)
+GROUP BY 1
+"""
+)
+
+CROSS_BATCH_OPTIONS_SQL = _with(
+    """
+SELECT o.ingest_dt, count(*) AS option_rows,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM silver_items i
+                        WHERE i.order_id = o.order_id AND i.ingest_dt = o.ingest_dt)) AS same_batch,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM silver_items i
+                        WHERE i.order_id = o.order_id AND i.ingest_dt = o.ingest_dt)
+                        AND EXISTS (SELECT 1 FROM silver_items i WHERE i.order_id = o.order_id))
+           AS other_batch,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM silver_items i WHERE i.order_id = o.order_id))
+           AS no_lines
+FROM silver_options o GROUP BY 1
+"""
+)
+
+DUPLICATE_BRONZE_ROWS_SQL = """
+SELECT order_id, lineitem_id, restaurant_id, user_id, creation_time_utc, item_price, item_quantity,
+       count(*) AS copies, count(DISTINCT file_path) AS files,
+       min(ingest_dt) AS first_ingest_dt, max(ingest_dt) AS last_ingest_dt
+FROM order_item_rows
+GROUP BY order_id, lineitem_id, restaurant_id, user_id, creation_time_utc, item_price, item_quantity,
+         is_loyalty_member, is_loyalty, item_category, item_name, app_name, currency
+HAVING count(*) > 1
+"""
+
+TYPED_CALENDAR_SQL = r"""
+SELECT try_strptime(date_key, '%d-%m-%Y')::DATE AS date_key,
+       TRY_CAST(year AS INTEGER) AS year, TRY_CAST(month AS INTEGER) AS month,
+       TRY_CAST(week AS INTEGER) AS week, day_of_week,
+       CASE upper(trim(is_weekend)) WHEN 'TRUE' THEN TRUE WHEN 'FALSE' THEN FALSE END AS is_weekend,
+       CASE upper(trim(is_holiday)) WHEN 'TRUE' THEN TRUE WHEN 'FALSE' THEN FALSE END AS is_holiday,
+       holiday_name
+FROM calendar_days
+"""
+
+SALES_BY_DAY_TYPE_SQL = _with(
+    """
+SELECT c.day_type, count(*) AS days, CAST(coalesce(sum(d.orders), 0) AS BIGINT) AS orders,
+       CAST(sum(d.revenue) AS DOUBLE) AS revenue_net,
+       CAST(coalesce(sum(d.orders), 0) AS DOUBLE) / count(*) AS orders_per_day,
+       CAST(sum(d.revenue) AS DOUBLE) / count(*) AS revenue_per_day
+FROM cal c LEFT JOIN daily d ON d.order_date = c.day
+GROUP BY 1
+""",
+    """
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM fct_order),
+cal AS (
+    SELECT CAST(t.d AS DATE) AS day,
+           CASE WHEN h.holiday_date IS NOT NULL THEN 'holiday'
+                WHEN dayofweek(CAST(t.d AS DATE)) IN (0, 6) THEN 'weekend'
+                ELSE 'weekday' END AS day_type
+    FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+    LEFT JOIN holiday_dates h ON h.holiday_date = CAST(t.d AS DATE)
+),
+daily AS (
+    SELECT order_date, count(*) AS orders, sum(CAST(revenue_net AS DECIMAL(38, 6))) AS revenue
+    FROM fct_order WHERE order_date IS NOT NULL GROUP BY 1
+)
+""",
+)
+
 ORACLE_SQL = {
     "feed_header_check": FEED_HEADER_CHECK_SQL,
     "silver_order_items": SILVER_ORDER_ITEMS_SQL,
@@ -428,4 +599,15 @@ ORACLE_SQL = {
     "churn_indicators": CHURN_INDICATORS_SQL,
     "at_risk_count": AT_RISK_COUNT_SQL,
     "customer_segmentation": CUSTOMER_SEGMENTATION_SQL,
+    "loyalty_lifetime_value": LOYALTY_LIFETIME_VALUE_SQL,
+    "discount_share_by_location_month": DISCOUNT_SHARE_BY_LOCATION_MONTH_SQL,
+    "top_customers_by_location": TOP_CUSTOMERS_BY_LOCATION_SQL,
+    "customer_monthly_cohorts": CUSTOMER_MONTHLY_COHORTS_SQL,
+    "item_category_mix": ITEM_CATEGORY_MIX_SQL,
+    "late_arrivals_by_batch": LATE_ARRIVALS_BY_BATCH_SQL,
+    "orphan_options": ORPHAN_OPTIONS_SQL,
+    "cross_batch_options": CROSS_BATCH_OPTIONS_SQL,
+    "duplicate_bronze_rows": DUPLICATE_BRONZE_ROWS_SQL,
+    "typed_calendar": TYPED_CALENDAR_SQL,
+    "sales_by_day_type": SALES_BY_DAY_TYPE_SQL,
 }
