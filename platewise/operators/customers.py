@@ -29,6 +29,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from platewise.functions.money import money, safe_ratio
 from platewise.functions.ranking import competition_rank
 from platewise.schemas import FCT_CUSTOMER_DAY
+from platewise.sources.lake import checkpointed
 
 CUSTOMER_DAY_COLUMNS = [f.name for f in FCT_CUSTOMER_DAY.fields]
 
@@ -46,9 +47,23 @@ def daily_customer_orders(fct: DataFrame) -> DataFrame:
     )
 
 
+# Value ranges per snapshot day for RFM ranking when only a few days are requested
+# (each such day holds nearly every customer, so it is split for parallel ranking).
+FEW_DATES_RANK_BUCKETS = 32
+
+
 def _finish(measures: DataFrame, rank_buckets: int = 1) -> DataFrame:
-    """Add AOV, RFM scores, segments and bands to per-(customer, dt) measures."""
-    with_n = measures.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("dt")))
+    """Add AOV, RFM scores, segments and bands to per-(customer, dt) measures.
+
+    The customers per day come from an aggregate joined back (one small row
+    per day), not a window, so no day has to sit in one task for counting.
+    """
+    if rank_buckets > 1:
+        # Bucketed ranking reads its input several times per score; a reliable
+        # checkpoint computes the measures once and keeps the plan small.
+        measures = checkpointed(measures)
+    per_day = measures.groupBy("dt").agg(F.count(F.lit(1)).alias("_n"))
+    with_n = measures.join(per_day, "dt")
     scored = competition_rank(
         with_n, "dt", "days_since_last_order", "_r", descending=True, buckets=rank_buckets
     )
@@ -76,7 +91,9 @@ def _finish(measures: DataFrame, rank_buckets: int = 1) -> DataFrame:
     ).select(*CUSTOMER_DAY_COLUMNS)
 
 
-def customer_day_for_dates(fct: DataFrame, dates, rank_buckets: int = 1) -> DataFrame:
+def customer_day_for_dates(
+    fct: DataFrame, dates, rank_buckets: int = FEW_DATES_RANK_BUCKETS
+) -> DataFrame:
     """Snapshot rows for each date in ``dates`` and every customer who ordered by then."""
     dates = sorted({d for d in dates})
     if not dates:
