@@ -4,7 +4,7 @@
 the two bronze feeds (text exactly as delivered, under the normalised header,
 with ``ingest_dt`` and ``file_path`` of the file it came from). ``feed_files``
 is the manifest of delivered files with their raw header lines. The other
-tables are small reference data: the shipped calendar, the holiday list and
+tables are small lookup data: the shipped calendar, the holiday list and
 stored expectation suites.
 """
 

@@ -1,4 +1,4 @@
-"""Streaming sources over landing folders and the driver loop that runs a stream to the end."""
+"""Streaming sources over landing folders, and the loop that runs a stream to the end."""
 
 from __future__ import annotations
 

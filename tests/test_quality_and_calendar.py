@@ -28,7 +28,7 @@ def results(spark, rows):
     return {r["step"]: r for r in quality.evaluate(df, suite(), revenue_rule=True).collect()}
 
 
-def test_reference_frame_passes_every_check(spark):
+def test_sample_frame_passes_every_check(spark):
     got = results(spark, GOOD)
     assert all(r["success"] for r in got.values()) and len(got) == 6
     assert got[6]["expectation"] == quality.REVENUE_RULE
