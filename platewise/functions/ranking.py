@@ -57,3 +57,34 @@ def competition_rank(
         .withColumn(out, (F.col("_offset") + F.col("_inner")).cast(IntegerType()))
         .drop("cuts", "_bucket", "_inner", "_offset")
     )
+
+
+def rank_by_counts(
+    df: DataFrame,
+    group: str,
+    value: str,
+    out: str,
+    descending: bool = False,
+    nulls_first: bool = True,
+) -> DataFrame:
+    """Competition rank from value counts: 1 + rows of the group with a value ordered before.
+
+    Rows are counted per (group, value) with map-side partial aggregation; a
+    running sum over that small table gives each value's rank, which is joined
+    back. No sort of the full data is needed, and no group has to fit in one
+    task, so this suits values with few distinct levels (day counts, order
+    counts). The ranks equal those of ``rank()``.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(group).orderBy(_ordered(value, descending, nulls_first)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = counts.select(
+        F.col(group).alias("_g"),
+        F.col(value).alias("_v"),
+        (F.coalesce(F.sum("_c").over(before), F.lit(0)) + 1).cast(IntegerType()).alias(out),
+    )
+    joined = df.join(
+        ranks, (F.col(group) == F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "inner"
+    )
+    return joined.drop("_g", "_v")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from platewise.functions.money import money, safe_ratio
-from platewise.functions.ranking import competition_rank
+from platewise.functions.ranking import competition_rank, rank_by_counts
 from platewise.schemas import FCT_CUSTOMER_DAY
 from platewise.sources.lake import checkpointed
 
@@ -58,16 +58,15 @@ def _finish(measures: DataFrame, rank_buckets: int = 1) -> DataFrame:
     The customers per day come from an aggregate joined back (one small row
     per day), not a window, so no day has to sit in one task for counting.
     """
-    if rank_buckets > 1:
-        # Bucketed ranking reads its input several times per score; a reliable
-        # checkpoint computes the measures once and keeps the plan small.
-        measures = checkpointed(measures)
+    # The scores read the measures several times (per-day counts, value counts,
+    # ranks); a reliable checkpoint computes them once and keeps the plan small.
+    measures = checkpointed(measures)
     per_day = measures.groupBy("dt").agg(F.count(F.lit(1)).alias("_n"))
     with_n = measures.join(per_day, "dt")
-    scored = competition_rank(
-        with_n, "dt", "days_since_last_order", "_r", descending=True, buckets=rank_buckets
-    )
-    scored = competition_rank(scored, "dt", "orders_to_date", "_f", buckets=rank_buckets)
+    # Recency and frequency have few distinct levels per day: rank them from value
+    # counts. Lifetime value is nearly distinct per customer: rank it directly.
+    scored = rank_by_counts(with_n, "dt", "days_since_last_order", "_r", descending=True)
+    scored = rank_by_counts(scored, "dt", "orders_to_date", "_f")
     scored = competition_rank(scored, "dt", "ltv_to_date", "_m", nulls_first=True, buckets=rank_buckets)
 
     def score(rank: str):

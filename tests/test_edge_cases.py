@@ -174,3 +174,14 @@ def test_ever_loyal_never_null_and_repeat_rate_is_double(spark):
     assert loyal == {None: False, "c1": False, "c2": False}
     rate = jobs.location_retention(spark, src).first()["repeat_customer_rate"]
     assert rate == pytest.approx(1 / 3) and isinstance(rate, float)
+
+
+def test_rank_by_counts_equals_rank(spark):
+    from platewise.functions.ranking import rank_by_counts
+
+    values = [(d, v) for d in ("x", "y") for v in [None, 3, 1, 1, 2, 5, 5, 4, None, 0]]
+    df = spark.createDataFrame(values, "g string, v int")
+    for desc, nulls_first in [(False, True), (True, False), (True, True)]:
+        got = rank_by_counts(df, "g", "v", "r", descending=desc, nulls_first=nulls_first)
+        want = competition_rank(df, "g", "v", "r", descending=desc, nulls_first=nulls_first)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
