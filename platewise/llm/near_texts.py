@@ -17,6 +17,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS, BANDS, BAND_ROWS = 128, 25, 5
 ID_ROWS = 2_000_000
+PAIRS_PER_TEXT = 20
 
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -171,20 +172,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         groups = components(near)
         members = join_measured(members.where("id != pivot").select("bucket", "id"), groups, "id", "left", ID_ROWS)
         members = members.select("bucket", "id", F.coalesce("component", "id").alias("group"))
-        mixed = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-        mixed = checkpointed(mixed.where("low != high"))
-        left = mixed.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+        parts = members.groupBy("bucket", "group").agg(F.min("id").alias("pivot"), F.count("*").alias("n"))
+        mixed = parts.groupBy("bucket").agg(
+            F.min("pivot").alias("pivot"), F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
+        )
+        mixed = checkpointed(mixed.where("groups > 1").select("bucket", "pivot", F.col("main.group").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n"))
+        left = mixed.agg(F.sum(F.col("others") * F.col("n"))).first()[0] or 0
         if not left:
             break
-        members = checkpointed(join_measured(members, mixed.select("bucket", "pivot"), "bucket"))
-        if left <= 2 * total:
-            other = members.select("bucket", F.col("id").alias("b"), F.col("group").alias("group_b"))
-            pairs = members.join(other, "bucket").where("id < b and group != group_b").select(F.col("id").alias("a"), "b")
+        members = checkpointed(join_measured(members, mixed.select("bucket", "pivot", "main"), "bucket"))
+        few = left <= PAIRS_PER_TEXT * total
+        if few:
+            one = members.where("group != main").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
+            pairs = members.join(one, "bucket").where("group != group_one")
         else:
-            pivots = members.where("id = pivot").select("bucket", F.col("group").alias("group_b"))
-            pairs = join_measured(members, pivots, "bucket").where("id != pivot and group != group_b").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        near = near.union(_similar(docs, checkpointed(pairs.distinct()), similarity))
-        if left <= 2 * total:
+            one = members.where("id = pivot").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
+            pairs = join_measured(members, one, "bucket").where("group != group_one")
+        pairs = checkpointed(pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b")).distinct())
+        near = checkpointed(near.union(_similar(docs, pairs, similarity)))
+        if few:
             break
     groups = components(links.union(near))
     ids = rows.select(F.col("id").alias("doc_id")).distinct()
