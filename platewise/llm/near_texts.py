@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             one = members.where("id = pivot").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
             pairs = join_measured(members, one, "bucket").where("group != group_one")
         pairs = checkpointed(pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b")).distinct())
-        near = checkpointed(near.union(_similar(docs, pairs, similarity)))
+        near = near.union(_similar(docs, pairs, similarity))
         if few:
             break
     groups = components(links.union(near))
