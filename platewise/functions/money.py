@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 MONEY_TYPE = DecimalType(38, 6)
-# Unit prices fit 12 integer digits; a product with an int quantity stays exact.
-PRICE_TYPE = DecimalType(18, 6)
+# Unit prices fit 21 integer digits; a product with an int quantity stays exact.
+PRICE_TYPE = DecimalType(27, 6)
 
 
 def _col(c) -> Column:

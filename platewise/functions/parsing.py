@@ -9,32 +9,29 @@ expressions, so they stay inside whole-stage code generation.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, TimestampType
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Order line time accepted by the silver rule: ISO-8601 with 'T', an optional
 # fraction of 1 to 6 digits, then 'Z' or an offset written +hh:mm / -hh:mm.
 ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 # The stricter rule of the second job version (yyyy-MM-dd'T'HH:mm:ss.SSSX):
 # exactly three fraction digits, then 'Z' or an offset written +hh or +hhmm.
 STRICT_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"\.[0-9]{3}(Z|[+-][0-9]{2}([0-9]{2})?)$"
+    r"\.[0-9]{3}(Z|[+-][0-9]{2}([0-9]{2})?)\z"
 )
 
 # Flag spellings, compared after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
 
-# Parsed prices keep six decimal places, so sums of cents are exact.
-PRICE_TYPE = DecimalType(18, 6)
-
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -48,14 +45,17 @@ def strip_space(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Plain decimal text as decimal(18, 6); anything else ('12,50', '$9.99') is NULL."""
+    """Plain decimal text as a double of any size; anything else ('12,50', '$9.99') is NULL."""
     text = strip_space(c)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(PRICE_TYPE))
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(DoubleType()))
 
 
 def parse_quantity(c) -> Column:
     """Plain number truncated toward zero ('2.7' gives 2, '1.0' gives 1), else NULL."""
-    return parse_decimal(c).try_cast(IntegerType())
+    text = strip_space(c)
+    whole = F.regexp_replace(text, r"\..*", "")
+    whole = F.when(whole.isin("", "+", "-"), "0").otherwise(whole)
+    return F.when(text.rlike(PLAIN_NUMBER), whole.try_cast(IntegerType()))
 
 
 def parse_flag(c) -> Column:

@@ -22,11 +22,24 @@ def _ddl_columns(schema: StructType, partitions) -> str:
     return ", ".join(parts)
 
 
+def _bare_path(path: str) -> str:
+    """The path without the scheme of local files, which the catalog adds."""
+    return "/" + path.removeprefix("file:").strip("/")
+
+
 def register_table(
     spark: SparkSession, db: str, name: str, path: str, schema: StructType, partitions
 ) -> None:
-    """Create ``db.name`` over ``path`` if absent, partitioned by ``partitions`` (StructFields)."""
+    """Create ``db.name`` over ``path``, partitioned by ``partitions`` (StructFields).
+
+    A table registered over the same path stays; one over another path is
+    registered anew. Its files stay, as the tables are external.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").where("col_name = 'Location'").first()
+        if details is None or _bare_path(details["data_type"]) != _bare_path(path):
+            spark.sql(f"DROP TABLE `{db}`.`{name}`")
     cols = _ddl_columns(schema, partitions)
     by = ", ".join(f"`{p.name}`" for p in partitions)
     spark.sql(

@@ -45,7 +45,8 @@ def read_batch(
     ``manifest`` lists the delivered files (``file_path, feed, ingest_dt,
     header``) with paths relative to ``root``. Returns ``ingest_dt``,
     ``file_path`` and the feed's CSV columns as text; a column a file's header
-    lacks is NULL for that file's rows.
+    lacks is NULL for that file's rows. Files whose header names a column twice
+    are left out; the header check reports them.
     """
     files = manifest.where(F.col("feed") == feed)
     if ingest_dt is not None:
@@ -56,6 +57,8 @@ def read_batch(
     parts = []
     for layout in layouts:
         raw_names = layout["header"].split(",")
+        if len({normalized(n) for n in raw_names}) < len(raw_names):
+            continue
         schema = StructType([StructField(n, StringType(), True) for n in raw_names])
         paths = [f"{root}/{p}" for p in layout["paths"]]
         df = _csv_reader(spark, schema).csv(paths)
@@ -91,15 +94,31 @@ def empty_batch(spark: SparkSession, feed: str) -> DataFrame:
 def read_optional_batch(
     spark: SparkSession, root: str, feed: str, manifest: DataFrame, ingest_dt=None
 ) -> DataFrame:
-    """As ``read_batch``, but a feed with no files (or no folder) is a typed empty frame."""
+    """As ``read_batch``, but a feed with no files or no folder is a typed empty frame.
+
+    A listed file that is missing from an existing feed folder is an error.
+    """
     try:
         return read_batch(spark, root, feed, manifest, ingest_dt)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+        missing = "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+        if missing and not _has_folder(spark, root, feed, manifest):
             return empty_batch(spark, feed)
         raise
 
 
+def _has_folder(spark: SparkSession, root: str, feed: str, manifest: DataFrame) -> bool:
+    """True if any folder that the manifest names for the feed exists."""
+    folder = F.regexp_extract("file_path", r"^(.*?)/?ingest_dt=", 1)
+    for row in manifest.where(F.col("feed") == feed).select(folder.alias("folder")).distinct().collect():
+        try:
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{row['folder']}")
+            return True
+        except AnalysisException:
+            continue
+    return False
+
+
 def write_batch(rows: DataFrame, manifest: DataFrame, root: str, feed: str) -> DataFrame:
     """Write raw rows back out as headered CSV drops, each file in its original header layout.
 
