@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.sizing import join_measured
-from platewise.sources.lake import checkpointed
+from platewise.llm.sizing import join_measured, stored
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """True if every node points to one lower node that points to none."""
-    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
-        edges.select("lo", F.lit(0), F.lit(1))
-    )
-    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return roles.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+    roles = edges.selectExpr("stack(2, hi, 1, 0, lo, 0, 1) AS (node, up, down)")
+    roles = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not roles.agg(F.max(F.expr("up > 1 or (up = 1 and down = 1)"))).first()[0]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,14 +24,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-    edges = checkpointed(edges.distinct())
+    edges, _ = stored(edges.distinct())
     while not _all_stars(edges):
-        both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("near")).union(edges.select("lo", "hi"))
+        both = edges.selectExpr("stack(2, hi, lo, lo, hi) AS (node, near)")
         smallest = both.groupBy("node").agg(F.least("node", F.min("near")).alias("root"))
         edges = join_measured(both.where("near > node"), smallest, "node").select(F.col("near").alias("hi"), F.col("root").alias("lo"))
-        edges = checkpointed(edges.distinct())
+        edges, _ = stored(edges.distinct())
         lowest = edges.groupBy("hi").agg(F.min("lo").alias("root"))
-        below = join_measured(edges, lowest, "hi")
-        edges = below.select(F.col("lo").alias("hi"), F.col("root").alias("lo")).union(below.select("hi", "root"))
-        edges = checkpointed(edges.where("hi != lo").distinct())
+        edges = join_measured(edges, lowest, "hi").selectExpr("stack(2, lo, root, hi, root) AS (hi, lo)")
+        edges, _ = stored(edges.where("hi != lo").distinct())
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(edges.select("lo", "lo").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.components import components
 from platewise.llm.hashing import mix64, range_hashes, text_blocks, word_ranges
-from platewise.llm.sizing import join_measured
+from platewise.llm.sizing import join_measured, stored
 from platewise.sources.lake import checkpointed
 
 SHINGLE_WORDS = 5
@@ -165,8 +165,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     buckets = first.select("first.id", F.explode("first.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-    members = checkpointed(join_measured(buckets, shared.select("bucket", "pivot"), "bucket"))
-    pairs = checkpointed(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+    members, _ = stored(join_measured(buckets, shared.select("bucket", "pivot"), "bucket"))
+    pairs, _ = stored(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
     near = _similar(docs, pairs, similarity)
     while True:
         groups = components(near)
@@ -176,11 +176,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         mixed = parts.groupBy("bucket").agg(
             F.min("pivot").alias("pivot"), F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
         )
-        mixed = checkpointed(mixed.where("groups > 1").select("bucket", "pivot", F.col("main.group").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n"))
+        mixed, _ = stored(mixed.where("groups > 1").select("bucket", "pivot", F.col("main.group").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n"))
         left = mixed.agg(F.sum(F.col("others") * F.col("n"))).first()[0] or 0
         if not left:
             break
-        members = checkpointed(join_measured(members, mixed.select("bucket", "pivot", "main"), "bucket"))
+        members, _ = stored(join_measured(members, mixed.select("bucket", "pivot", "main"), "bucket"))
         few = left <= PAIRS_PER_TEXT * total
         if few:
             one = members.where("group != main").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         else:
             one = members.where("id = pivot").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
             pairs = join_measured(members, one, "bucket").where("group != group_one")
-        pairs = checkpointed(pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b")).distinct())
+        pairs, _ = stored(pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b")).distinct())
         near = near.union(_similar(docs, pairs, similarity))
         if few:
             break

@@ -1,4 +1,4 @@
-"""Joins with aggregates whose size is measured before Spark decides how to join them."""
+"""Stored tables whose size is measured before Spark decides how to read and join them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from platewise.sources.lake import checkpointed
 
 BROADCAST_ROWS = 200_000
+ROWS_PER_TASK = 50_000
+
+
+def stored(df: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpointed copy and its number of rows.
+
+    The many small files that a wide shuffle leaves of a small table are read
+    together: by one task for each core, or more if a task would get too many rows.
+    """
+    df, cores = checkpointed(df), df.sparkSession.sparkContext.defaultParallelism
+    rows = df.coalesce(cores).count()
+    return df.coalesce(max(cores, rows // ROWS_PER_TASK)), rows
 
 
 def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,5 +28,5 @@ def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", ma
     Storing the small side puts both shuffles of a large join directly below it,
     so adaptive execution can split a hot key.
     """
-    small = checkpointed(small)
-    return large.join(F.broadcast(small) if small.count() <= max_rows else small, on, how)
+    small, rows = stored(small)
+    return large.join(F.broadcast(small) if rows <= max_rows else small, on, how)
