@@ -426,3 +426,79 @@ def option_popularity(silver_options: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.count_if(F.col("option_price") < 0).alias("discount_rows"),
     )
+
+
+def items_bought_together(silver_items: DataFrame) -> DataFrame:
+    """Per pair of menu items found in one order: how often, and how much more often than chance.
+
+    An item counts once per order, whatever its lines and units. Orders are first
+    reduced to their distinct items, so a pair join never sees repeated lines.
+    """
+    baskets = silver_items.where("order_id IS NOT NULL AND item_name IS NOT NULL").select("order_id", "item_name").distinct()
+    orders = baskets.select(F.count_distinct("order_id")).scalar()
+    pairs = (
+        baskets.withColumnRenamed("item_name", "item_a")
+        .join(baskets.withColumnRenamed("item_name", "item_b"), "order_id")
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    items = baskets.groupBy("item_name").agg(F.count(F.lit(1)).alias("orders"))
+    together = F.col("orders_together")
+    return (
+        pairs.join(items.toDF("item_a", "orders_a"), "item_a")
+        .join(items.toDF("item_b", "orders_b"), "item_b")
+        .select(
+            "item_a",
+            "item_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            safe_ratio(together, "orders_a").alias("confidence_a_b"),
+            safe_ratio(together, "orders_b").alias("confidence_b_a"),
+            safe_ratio(together * orders, F.col("orders_a") * F.col("orders_b")).alias("lift"),
+        )
+    )
+
+
+def loyalty_before_after(fct: DataFrame, days: int = 90) -> DataFrame:
+    """Per month of joining the loyalty programme: orders and revenue in the days before and after.
+
+    Customers count if their orders reach back ``days`` days before the day they
+    joined, and the data ``days`` days beyond it. That day itself counts on neither
+    side. Rows are summed per customer and day before customers are joined to them.
+    """
+    daily = (
+        fct.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(money("revenue_net")).alias("revenue"),
+            F.max(F.coalesce("is_loyalty_member", F.lit(False))).alias("loyal"),
+        )
+    )
+    latest = daily.select(F.max("order_date")).scalar()
+    joined = (
+        daily.groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_date"), F.min(F.when(F.col("loyal"), F.col("order_date"))).alias("join_date"))
+        .where((F.col("first_date") <= F.date_sub("join_date", days)) & (F.date_add("join_date", days) <= latest))
+        .select("customer_id", "join_date")
+    )
+    offset = F.datediff("order_date", "join_date")
+    before, after = offset.between(-days, -1), offset.between(1, days)
+
+    def total(column: str, window):
+        return F.coalesce(F.sum(F.when(window, F.col(column))), F.lit(0))
+
+    return (
+        daily.join(joined, "customer_id")
+        .groupBy(_month("join_date").alias("join_month"))
+        .agg(
+            F.count_if(offset == 0).alias("customers"),
+            total("orders", before).cast(LongType()).alias("orders_before"),
+            total("orders", after).cast(LongType()).alias("orders_after"),
+            total("revenue", before).cast(DoubleType()).alias("revenue_before"),
+            total("revenue", after).cast(DoubleType()).alias("revenue_after"),
+        )
+        .withColumn("revenue_change", safe_ratio(F.col("revenue_after") - F.col("revenue_before"), "revenue_before"))
+    )

@@ -242,6 +242,16 @@ def option_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.option_popularity(OrderTables(spark, source_dir).silver_options)
 
 
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of menu items ordered together, with confidence and lift, for bundles."""
+    return reports.items_bought_together(OrderTables(spark, source_dir).silver_items)
+
+
+def loyalty_before_after(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """The same customers' orders and revenue before and after they joined the loyalty programme."""
+    return reports.loyalty_before_after(OrderTables(spark, source_dir).fct_order, days)
+
+
 # Customer snapshot and the reports on it.
 
 
