@@ -1,7 +1,7 @@
 """Approximate aggregates for very many groups: sketches instead of exact distinct sets and sorts.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group (a few KB,
-merged map-side), and ``percentile_approx`` a mergeable quantile summary, so
+``hll_sketch_agg`` keeps a HyperLogLog sketch per group (a few KB, merged
+map-side), and ``percentile_approx`` a mergeable quantile summary, so
 neither needs a group's rows in one place.
 """
 
@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-# Relative standard deviation of the distinct-count sketch (1%).
-DISTINCT_RSD = 0.01
+# Binary logarithm of the registers of the distinct-count sketch: a standard error below 1%.
+DISTINCT_LG_REGISTERS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_by_location_month(fct: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per (location, month): exact order count and sketched distinct non-NULL customers."""
+def approx_distinct_customers_by_location_month(fct: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
+    """Per (location, month): exact order count and sketched distinct non-NULL customers.
+
+    The sketch lists its hashed values until there are over a thousand, so small
+    groups are counted without the estimate's error.
+    """
     return (
         fct.withColumn("month", F.trunc("order_date", "month"))
         .groupBy("restaurant_id", "month")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).cast(LongType()).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(lg_registers))).alias("approx_customers"),
         )
     )
 
