@@ -350,15 +350,26 @@ def split_orders(fct: DataFrame) -> DataFrame:
 
 
 def previous_order_date(fct: DataFrame) -> DataFrame:
-    """Every fact row with the customer's previous order date (NULL dates first, then order id)."""
-    order = Window.partitionBy("customer_id").orderBy(
-        F.asc_nulls_first("order_date"), F.asc_nulls_first("order_id")
+    """Every fact row with the customer's previous order date (NULL dates first, then order id).
+
+    Only the first row of a customer's day looks back to another day; the rest follow
+    a row of the same day. So rows are sorted within a day only, and days by themselves,
+    which splits the guests, who share the NULL customer.
+    """
+    within_day = Window.partitionBy("customer_id", "order_date").orderBy(F.asc_nulls_first("order_id"))
+    over_days = Window.partitionBy("_customer").orderBy(F.asc_nulls_first("_date"))
+    days = (
+        fct.select(F.col("customer_id").alias("_customer"), F.col("order_date").alias("_date"))
+        .distinct()
+        .withColumn("_before", F.lag("_date").over(over_days))
     )
-    return fct.select(
+    rows = fct.select("order_id", "customer_id", "order_date", F.row_number().over(within_day).alias("_row"))
+    same_day = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("order_date").eqNullSafe(F.col("_date"))
+    return rows.join(days, same_day).select(
         "order_id",
         "customer_id",
         "order_date",
-        F.lag("order_date").over(order).alias("previous_order_date"),
+        F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.col("order_date")).alias("previous_order_date"),
     )
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from platewise.operators.reports import previous_order_date
 from platewise.plans import jobs
 from tests.rawdata import RawFolder
 
@@ -55,3 +56,19 @@ def test_loyalty_windows_leave_out_the_joining_day(spark):
         (D(2023, 1, 1), 1, 2, 1, 20.0, 30.0, 0.5),
         (D(2023, 2, 1), 1, 0, 0, 0.0, 0.0, None),
     ]
+
+
+def test_previous_order_date_with_guests_and_missing_dates(spark):
+    rows = [
+        ("o2", "c1", D(2023, 1, 5), D(2023, 1, 1)),
+        ("o3", "c1", D(2023, 1, 5), D(2023, 1, 5)),
+        ("o1", "c1", D(2023, 1, 1), None),
+        ("o9", "c1", None, None),
+        ("o8", "c1", None, None),
+        ("g2", None, D(2023, 1, 2), D(2023, 1, 1)),
+        ("g1", None, D(2023, 1, 1), None),
+        (None, "c2", D(2023, 1, 3), None),
+        ("o7", "c2", D(2023, 1, 3), D(2023, 1, 3)),
+    ]
+    given = spark.createDataFrame([r[:3] for r in rows], "order_id string, customer_id string, order_date date")
+    assert sorted(map(str, map(tuple, previous_order_date(given).collect()))) == sorted(map(str, rows))
