@@ -24,13 +24,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-    edges, _ = stored(edges.distinct())
+    edges, rows = stored(edges.distinct())
     while not _all_stars(edges):
         both = edges.selectExpr("stack(2, hi, lo, lo, hi) AS (node, near)")
         smallest = both.groupBy("node").agg(F.least("node", F.min("near")).alias("root"))
-        edges = join_measured(both.where("near > node"), smallest, "node").select(F.col("near").alias("hi"), F.col("root").alias("lo"))
-        edges, _ = stored(edges.distinct())
+        edges = join_measured(both.where("near > node"), smallest, "node", at_most=2 * rows).select(F.col("near").alias("hi"), F.col("root").alias("lo"))
+        edges, rows = stored(edges.distinct())
         lowest = edges.groupBy("hi").agg(F.min("lo").alias("root"))
-        edges = join_measured(edges, lowest, "hi").selectExpr("stack(2, lo, root, hi, root) AS (hi, lo)")
-        edges, _ = stored(edges.where("hi != lo").distinct())
+        edges = join_measured(edges, lowest, "hi", at_most=rows).selectExpr("stack(2, lo, root, hi, root) AS (hi, lo)")
+        edges, rows = stored(edges.where("hi != lo").distinct())
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(edges.select("lo", "lo").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.components import components
 from platewise.llm.hashing import mix64, range_hashes, text_blocks, word_ranges
-from platewise.llm.sizing import join_measured, stored
+from platewise.llm.sizing import join_measured, merged, stored
 from platewise.sources.lake import checkpointed
 
 SHINGLE_WORDS = 5
@@ -115,7 +115,8 @@ _SET = np.dtype([("item", "<u8"), ("weight", "<u4")])
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity, compared exactly."""
+    """The distinct pairs (a, b) whose texts reach the similarity, compared exactly."""
+    pairs, n_pairs = stored(pairs.distinct())
 
     def sets(batches):
         for batch in batches:
@@ -137,9 +138,10 @@ def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    items = checkpointed(join_measured(docs.toDF("id", "text"), ids, "id", "left_semi", ID_ROWS).mapInArrow(sets, "id long, items binary"))
+    texts = join_measured(docs.toDF("id", "text"), ids, "id", "left_semi", ID_ROWS, at_most=2 * n_pairs)
+    items = checkpointed(merged(texts).mapInArrow(sets, "id long, items binary"))
     both = pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
-    return checkpointed(both.select("a", "b", "items_a", "items_b").mapInArrow(compare, "a long, b long"))
+    return checkpointed(merged(both.select("a", "b", "items_a", "items_b")).mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,15 +161,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     rows = checkpointed(_sketches(docs))
     total = rows.count()
-    first = checkpointed(rows.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("n")))
+    first = checkpointed(merged(rows.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("n"))))
     repeated = first.where("n > 1").select("content", F.col("first.id").alias("b"))
     links = join_measured(rows.select("id", "content"), repeated, "content").select(F.col("id").alias("a"), "b").where("a != b")
 
     buckets = first.select("first.id", F.explode("first.bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members, _ = stored(join_measured(buckets, shared.select("bucket", "pivot"), "bucket"))
-    pairs, _ = stored(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-    near = _similar(docs, pairs, similarity)
+    near = _similar(docs, members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")), similarity)
     while True:
         groups = components(near)
         members = join_measured(members.where("id != pivot").select("bucket", "id"), groups, "id", "left", ID_ROWS)
@@ -188,8 +189,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         else:
             one = members.where("id = pivot").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
             pairs = join_measured(members, one, "bucket").where("group != group_one")
-        pairs, _ = stored(pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b")).distinct())
-        near = near.union(_similar(docs, pairs, similarity))
+        pairs = pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b"))
+        near = groups.union(_similar(docs, pairs, similarity))
         if few:
             break
     groups = components(links.union(near))
