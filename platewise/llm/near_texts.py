@@ -17,7 +17,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS, BANDS, BAND_ROWS = 128, 25, 5
 ID_ROWS = 2_000_000
-PAIRS_PER_TEXT = 20
+BLOCK_TEXTS, BLOCK_BYTES, BLOCK_ITEMS = 1000, 16_000_000, 4096
 
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +73,32 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (above / x[both] + below / y[both])).sum())
 
 
+def likely_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Index pairs (i, j) of all sets whose similarity may reach the limit; those left out cannot.
+
+    With shares x and y of the weights, the similarity is at most the sum of max(x, y) over
+    common items, divided by that over all items. Matrix products give it for all pairs.
+    """
+    sets, n = left + right, len(left)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shares = np.concatenate([s["weight"] / max(1, s["weight"].sum()) for s in sets])
+    top = np.array([s["weight"].max(initial=1) / max(1, s["weight"].sum()) for s in sets])
+    _, items, counts = np.unique(np.concatenate([s["item"] for s in sets]), return_inverse=True, return_counts=True)
+    items = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[items]
+    order = np.argsort(items, kind="stable")
+    rows, shares, items = rows[order], shares[order], items[order]
+    common, least = np.zeros((n, len(right)), np.float32), np.zeros((n, len(right)), np.float32)
+    for first in range(0, items.max(initial=-1) + 1, BLOCK_ITEMS):
+        part = slice(*np.searchsorted(items, [first, first + BLOCK_ITEMS]))
+        share = np.zeros((len(sets), BLOCK_ITEMS), np.float32)
+        share[rows[part], items[part] - first] = shares[part]
+        has = (share > 0).astype(np.float32)
+        common += share[:n] @ has[n:].T + has[:n] @ share[n:].T
+        least += share[:n] @ share[n:].T
+    least /= np.maximum(top[:n, None], top[None, n:])
+    return np.argwhere(common - least >= (similarity - 1e-3) * (2 - least))
+
+
 def _word_blocks(batch: pa.RecordBatch):
     """Yield (id, word hashes, text bytes) of every text in the batch, words in lower case."""
     for ids, data, offsets in text_blocks(batch.column(0), pc.utf8_lower(batch.column(1).cast(pa.string()))):
@@ -114,9 +140,8 @@ def _sketches(docs: DataFrame) -> DataFrame:
 _SET = np.dtype([("item", "<u8"), ("weight", "<u4")])
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs (a, b) whose texts reach the similarity, compared exactly."""
-    pairs, n_pairs = stored(pairs.distinct())
+def _item_sets(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """``id`` and packed shingles (``items``) of the texts with the given ids, of which there are at most ``n_ids``."""
 
     def sets(batches):
         for batch in batches:
@@ -129,6 +154,14 @@ def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
                 packed.append(row.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], ["id", "items"])
 
+    texts = join_measured(docs.toDF("id", "text"), ids.distinct(), "id", "left_semi", ID_ROWS, at_most=n_ids)
+    return checkpointed(merged(texts).mapInArrow(sets, "id long, items binary"))
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs (a, b) whose texts reach the similarity, compared exactly."""
+    pairs, n_pairs = stored(pairs.distinct())
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -137,13 +170,43 @@ def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
                 keep.append(probability_jaccard((a["item"], a["weight"]), (b["item"], b["weight"])) >= similarity - 1e-9)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = join_measured(docs.toDF("id", "text"), ids, "id", "left_semi", ID_ROWS, at_most=2 * n_pairs)
-    items = checkpointed(merged(texts).mapInArrow(sets, "id long, items binary"))
+    items = _item_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), 2 * n_pairs)
     both = pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
     return checkpointed(merged(both.select("a", "b", "items_a", "items_b")).mapInArrow(compare, "a long, b long"))
 
 
+def _similar_between_groups(docs: DataFrame, members: DataFrame, n_members: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) that link different groups of a bucket, one for each text and group at most.
+
+    ``members`` has bucket, id, group and main (the bucket's largest group). Every text
+    outside the main group is compared with all of the bucket, block by block, so a
+    task holds two blocks of a large bucket and no pair leaves it unless it is a link.
+    """
+    rows = members.join(_item_sets(docs, members.select("id"), n_members), "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("items")) / BLOCK_BYTES)).cast("int")
+    rows = join_measured(rows, rows.groupBy("bucket").agg(F.greatest(blocks, F.lit(1)).alias("blocks")), "bucket")
+    own, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.expr("sequence(0, blocks - 1)")
+    columns = ["bucket", "id", "group", "items"]
+    one = rows.where("group != main").select(*columns, F.lit(True).alias("one"), own.alias("i"), F.explode(every).alias("j"))
+    other = rows.select(*columns, F.lit(False).alias("one"), F.explode(every).alias("i"), own.alias("j"))
+
+    def link(block: pa.Table) -> pa.Table:
+        ids, groups = block["id"].to_numpy(), block["group"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), _SET) for x in block["items"]]
+        is_one = block["one"].to_numpy()
+        left, right, found = np.flatnonzero(is_one), np.flatnonzero(~is_one), {}
+        if len(left) and len(right):
+            for i, j in likely_pairs([sets[k] for k in left], [sets[k] for k in right], similarity):
+                i, j = left[i], right[j]
+                if groups[i] != groups[j] and (i, groups[j]) not in found:
+                    a, b = sets[i], sets[j]
+                    if probability_jaccard((a["item"], a["weight"]), (b["item"], b["weight"])) >= similarity - 1e-9:
+                        found[i, groups[j]] = ids[j]
+        return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array(list(found.values()), pa.int64())})
+
+    return checkpointed(merged(one.union(other).groupBy("bucket", "i", "j").applyInArrow(link, "a long, b long")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose five-word shingles reach the similarity, directly or through others.
 
@@ -154,13 +217,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Equal texts are grouped first, and one of each goes on. Texts that meet in a band
     are compared with the smallest id there. Where a band still holds texts of several
-    groups, its other members are compared in turn, until the pairs left are few
-    enough to compare them all; so no link is lost and no large group is paired with
-    itself. Texts at the similarity limit share a band with probability 0.9999.
+    groups, those outside its largest group are compared with all others, in blocks;
+    so no link is lost and no large group is paired with itself. Texts at the similarity limit share a band with probability 0.9999.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     rows = checkpointed(_sketches(docs))
-    total = rows.count()
     first = checkpointed(merged(rows.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("n"))))
     repeated = first.where("n > 1").select("content", F.col("first.id").alias("b"))
     links = join_measured(rows.select("id", "content"), repeated, "content").select(F.col("id").alias("a"), "b").where("a != b")
@@ -169,30 +230,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members, _ = stored(join_measured(buckets, shared.select("bucket", "pivot"), "bucket"))
     near = _similar(docs, members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")), similarity)
-    while True:
-        groups = components(near)
-        members = join_measured(members.where("id != pivot").select("bucket", "id"), groups, "id", "left", ID_ROWS)
-        members = members.select("bucket", "id", F.coalesce("component", "id").alias("group"))
-        parts = members.groupBy("bucket", "group").agg(F.min("id").alias("pivot"), F.count("*").alias("n"))
-        mixed = parts.groupBy("bucket").agg(
-            F.min("pivot").alias("pivot"), F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")
-        )
-        mixed, _ = stored(mixed.where("groups > 1").select("bucket", "pivot", F.col("main.group").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n"))
-        left = mixed.agg(F.sum(F.col("others") * F.col("n"))).first()[0] or 0
-        if not left:
-            break
-        members, _ = stored(join_measured(members, mixed.select("bucket", "pivot", "main"), "bucket"))
-        few = left <= PAIRS_PER_TEXT * total
-        if few:
-            one = members.where("group != main").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
-            pairs = members.join(one, "bucket").where("group != group_one")
-        else:
-            one = members.where("id = pivot").select("bucket", F.col("id").alias("one"), F.col("group").alias("group_one"))
-            pairs = join_measured(members, one, "bucket").where("group != group_one")
-        pairs = pairs.select(F.greatest("id", "one").alias("a"), F.least("id", "one").alias("b"))
-        near = groups.union(_similar(docs, pairs, similarity))
-        if few:
-            break
+    groups = components(near)
+    members = join_measured(members.where("id != pivot").select("bucket", "id"), groups, "id", "left", ID_ROWS)
+    members = members.select("bucket", "id", F.coalesce("component", "id").alias("group"))
+    parts = members.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    members, n_members = stored(join_measured(members, mixed.where("groups > 1").select("bucket", F.col("main.group").alias("main")), "bucket"))
+    if n_members:
+        near = groups.union(_similar_between_groups(docs, members, n_members, similarity))
     groups = components(links.union(near))
     ids = rows.select(F.col("id").alias("doc_id")).distinct()
     class_id = F.coalesce("component", "doc_id")

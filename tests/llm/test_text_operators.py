@@ -115,6 +115,36 @@ def test_signature_estimates_probability_jaccard():
     assert agree == pytest.approx(0.6, abs=0.04)
 
 
+def test_likely_pairs_hold_all_similar_ones():
+    rng, sets = np.random.default_rng(3), []
+    for k in range(60):
+        items = np.unique(np.concatenate([rng.permutation(200)[: 200 - k], rng.integers(200, 5000, k // 2)])).astype(np.uint64)
+        row = np.zeros(len(items), [("item", "<u8"), ("weight", "<u4")])
+        row["item"], row["weight"] = items, rng.integers(1, 2 + k % 3, len(items))
+        sets.append(row)
+    likely = set(map(tuple, near_texts.likely_pairs(sets[:30], sets[30:], 0.6).tolist()))
+    exact = [[near_texts.probability_jaccard((a["item"], a["weight"]), (b["item"], b["weight"])) for b in sets[30:]] for a in sets[:30]]
+    similar = {(i, j) for i in range(30) for j in range(30) if exact[i][j] >= 0.6}
+    assert similar and similar <= likely and len(likely) < 900
+
+
+def test_near_texts_equal_comparison_of_all_pairs(spark):
+    rng, texts = np.random.default_rng(5), []
+    words = [f"w{k}" for k in range(120)]
+    for k in range(150):  # copies of one text with more and more words changed
+        changed = {int(at): f"x{k}n{at}" for at in rng.integers(0, 120, k // 40)}
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(words)))
+    sets = [near_texts.shingles(np.array([hash(w) % 2**63 for w in t.split()], np.uint64)) for t in texts]
+    root = list(range(len(texts)))
+    for _ in range(5):
+        for i in range(len(texts)):
+            for j in range(i):
+                if near_texts.probability_jaccard(sets[i], sets[j]) >= 0.8:
+                    root[i] = root[j] = min(root[i], root[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_texts.near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 41)], "a long, b long")
     got = {r["id"]: r["component"] for r in components(links).collect()}
