@@ -50,8 +50,10 @@ def template_verdicts(labelled: DataFrame, prior_weight: float = PRIOR_WEIGHT, m
 
     ``labelled`` has host, branch (first path segment), template, blocked (0/1 or null).
     Templates below a branch, and branches below a host, are pooled with their siblings
-    unless their blocked share differs from the siblings' by ``merge_z`` standard errors.
-    Shares are smoothed towards the same branch name on all hosts, then all URLs.
+    if they have labels of their own and their blocked share differs from the siblings'
+    by at most ``merge_z`` standard errors. A template without labels follows its branch.
+    Shares are smoothed towards the same branch name on all hosts, then all URLs. The
+    share is null where the host has no label in the branch.
     """
     leaves = labelled.groupBy("_host", "_branch", "_template").agg(
         F.count("_blocked").alias("_n"), F.coalesce(F.sum("_blocked"), F.lit(0)).alias("_bad")
@@ -69,13 +71,13 @@ def template_verdicts(labelled: DataFrame, prior_weight: float = PRIOR_WEIGHT, m
         return (bad + prior_weight * prior) / (n + prior_weight)
 
     def alike(tag: str, parent: str) -> Column:
-        """True if a branch cannot be told from its siblings."""
+        """True if a branch has labels and cannot be told from its siblings by them."""
         n, bad = F.col(f"_n{tag}"), F.col(f"_bad{tag}")
         others, bad_others = F.col(f"_n{parent}") - n, F.col(f"_bad{parent}") - bad
         pooled = F.try_divide(F.col(f"_bad{parent}"), F.col(f"_n{parent}"))
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), others)))
         gap = F.abs(F.try_divide(bad, n) - F.try_divide(bad_others, others))
-        return F.coalesce(gap <= merge_z * error, F.lit(True))
+        return (n > 0) & F.coalesce(gap <= merge_z * error, F.lit(True))
 
     everywhere = smooth(F.col("_bad_all"), F.col("_n_all"), F.lit(0.0))
     named = smooth(F.col("_bad_name"), F.col("_n_name"), everywhere)
@@ -84,16 +86,17 @@ def template_verdicts(labelled: DataFrame, prior_weight: float = PRIOR_WEIGHT, m
         smooth(F.col("_bad_part"), F.col("_n_part"), named)
     )
     leaf = F.when(alike("", "_part"), part).otherwise(smooth(F.col("_bad"), F.col("_n"), part))
-    return table.select("_host", "_branch", "_template", leaf.alias("_share"))
+    return table.select("_host", "_branch", "_template", F.when(F.col("_n_part") > 0, leaf).alias("_share"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], block_share: float = BLOCK_SHARE) -> DataFrame:
     """A verdict for every page: the longest fitting rule's, else the one learned for its URL template.
 
     Returns page_id, host, path, rule, verdict, template and blocked_share. The URLs that
-    rules decide are the labels from which templates are judged. Null URLs and URLs
-    without ``://`` have empty host and path and follow the share of all URLs. Repeated
-    rows are judged alike; extra columns are ignored; an empty table gives no rows.
+    rules decide are the labels from which templates are judged. A URL is allowed, and its
+    blocked_share null, if no rule decides any URL in its branch of the host. Null URLs and
+    URLs without ``://`` have empty host and path. Repeated rows are judged alike; extra
+    columns are ignored; an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("_host"), path.alias("_path"))

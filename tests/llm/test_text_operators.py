@@ -174,6 +174,14 @@ def test_urls_follow_the_longest_rule(spark):
     assert got[3] == ("c.org", "/", None) and got[4] == got[5] == ("", "", None) and got[6] == ("com", "", None)
 
 
+def test_urls_are_blocked_only_on_evidence(spark):
+    urls = [f"http://a.net/{part}/{i}" for part in ("es", "fr", "de", "en") for i in range(20)] + ["http://a.net/es", "http://b.org/es/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: (r["verdict"], r["blocked_share"]) for r in url_filter.judge_urls(pages, URL_RULES).collect()}
+    assert all(got[i][0] == "block" for i in range(40)) and all(got[i] == ("allow", None) for i in range(40, 80))
+    assert got[80][0] == "block" and got[81] == ("allow", None)
+
+
 def test_language_model_prefers_seen_order(spark, none):
     line = "The small dog runs home"
     rows = [(i, line, False) for i in range(50)] + [(50, line, True), (51, "home runs dog small the", True), (52, None, True)]
