@@ -30,6 +30,20 @@ _JOIN = re.compile(r"[ \t]*[+.][ \t]*(?=[\"'A-Za-z_$])")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _NAME_WINDOW = 128
 
+#: Words that stand for a type or for no value, so they are neither a target nor a secret.
+_TYPE_WORDS = frozenset("any byte bytes char cstring none nsstring null nvarchar object rune str string text undefined varchar".split())
+_ARGUMENTS = r"[\[<(][^\[\]<>()=\n]*+[\]>)]"
+for _ in range(2):
+    _ARGUMENTS = rf"[\[<(](?:[^\[\]<>()=\n]|{_ARGUMENTS})*+[\]>)]"
+_TYPE = rf"(?:[&*?]|\[\w*\]|'\w+[ \t]+)*+[A-Za-z_][\w.:]*+(?:{_ARGUMENTS})?(?:\[\])*[?!]?"
+#: A declared name followed by its type: ``name: type``, ``name string``, ``name As String``, ``var name type``.
+_TYPED = re.compile(
+    rf"""(?<![\w$.-])(?<!\bif )(?<!\bwhile )(?<!\bnot )(?<!\band )(?<!\bor )(?<!\bin )([A-Za-z_$][\w.$-]*+)["']?[?!]?"""
+    rf"""(?:[ \t]*:[ \t]*{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE})*|[ \t]+(?:[Aa]s[ \t]+)?(?:[*?]|\[\w*\])*(?i:{"|".join(sorted(_TYPE_WORDS, key=len, reverse=True))})(?:\(\w*\))?)[ \t]*\Z"""
+    rf"""|\b(?:var|const)[ \t]+([A-Za-z_$][\w$]*+)[ \t]+{_TYPE}[ \t]*\Z""",
+    re.ASCII,
+)
+
 #: How strongly one part of a target's name says that its value is secret.
 NAME_WEIGHTS = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -54,22 +68,34 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.2 * classes + entropy / 6 - 0.3 * (" " in value))
 
 
+def _targets(text: str, operator: re.Match) -> list[str]:
+    """Names that an assignment may give its value to: the declared one before a type, and the word before the operator."""
+    window = max(0, operator.start() - _NAME_WINDOW), operator.start()
+    typed = _TYPED.search(text, *window) if operator[0].rstrip().endswith("=") else None
+    name = _NAME.search(text, *window)
+    names = [typed[1] or typed[2]] if typed else []
+    return names + [name[1]] if name and name[1] not in names and name[1].lower() not in _TYPE_WORDS else names
+
+
 def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
     """Yield (name, value, start, end) for every assignment of a literal, constants resolved.
 
-    Reads ``name = value``, ``name: value``, ``"name": "value"``, ``name := value`` and
-    ``name => value``. Operands joined by ``+`` or ``.`` are put together. A name on the
+    Reads ``name = value``, ``name: value``, ``"name": "value"``, ``name := value``,
+    ``name => value``, ``name: type = value`` and ``name type = value``; where the word
+    before the operator may be a name or a type, both readings are given. Operands joined by ``+`` or ``.`` are put together. A name on the
     right is replaced by the constant it was last given; the span is then that of the
     constant's own literal, where the secret stands.
     """
     constants: dict[str, tuple[str, int, int]] = {}
     for operator in _OPERATOR.finditer(text):
-        name = _NAME.search(text, max(0, operator.start() - _NAME_WINDOW), operator.start())
-        if not name:
+        names = _targets(text, operator)
+        if not names:
             continue
         at, parts = operator.end(), []
         while operand := _OPERAND.match(text, at):
             double, single, word, bare = operand.groups()
+            if word is not None and word.lower() in _TYPE_WORDS:
+                break
             if word is not None and word in constants:
                 parts.append(constants[word])
             else:
@@ -82,8 +108,9 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
         if parts:
             start, end = max(((p[1], p[2]) for p in parts), key=lambda s: s[1] - s[0])
             value = "".join(p[0] for p in parts)
-            constants[name[1]] = (value, start, end)
-            yield name[1], value, start, end
+            for name in names:
+                constants[name] = (value, start, end)
+                yield name, value, start, end
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, str, float]]:

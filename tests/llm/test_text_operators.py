@@ -43,6 +43,25 @@ def test_assignments_resolve_constants():
     assert secrets.redact("token=abc123def x") == "[SECRET] x"
 
 
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        "api_secret: str", "api_secret: Optional[Dict[str, str]]", "api_secret: str | None", "var apiSecret string", "apiSecret string",
+        "const apiSecret: &'static str", "private apiToken: string", "apiToken?: string", "Dim apiSecret As String", "var apiSecret Masked",
+        "def f(user: str, api_secret: str", "DECLARE @api_secret varchar(64)", "String apiSecret", "const apiSecret",
+    ],
+)
+def test_secrets_of_typed_declarations(declaration):
+    text = f'{declaration} = "q8ZrT4kLw9"'  # made up for the test
+    assert "q8ZrT4kLw9" in [text[s:e] for s, e, kind, *_ in secrets.find_secrets(text) if kind == "literal"]
+    assert "q8ZrT4kLw9" not in secrets.redact(text)
+
+
+def test_types_are_no_secrets():
+    for text in ("apiToken: string", 'private apiId = "q8ZrT4kLw9"', 'if token: page = "q8ZrT4kLw9"', 'f(token: str, page: str = "q8ZrT4kLw9")'):
+        assert not [f for f in secrets.find_secrets(text) if f[2] == "literal"]
+
+
 def test_secrets_of_odd_rows(docs, none):
     assert all(r["secrets"] == [] for r in secrets.scan_secrets(docs).collect())
     assert secrets.scan_secrets(none).count() == 0
