@@ -77,40 +77,44 @@ def _targets(text: str, operator: re.Match) -> list[str]:
     return names + [name[1]] if name and name[1] not in names and name[1].lower() not in _TYPE_WORDS else names
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Yield (name, value, start, end) for every assignment of a literal, constants resolved.
+def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
+    """Yield (name, value, spans) for every assignment of a literal, constants resolved.
 
     Reads ``name = value``, ``name: value``, ``"name": "value"``, ``name := value``,
     ``name => value``, ``name: type = value`` and ``name type = value``; where the word
-    before the operator may be a name or a type, both readings are given. Operands joined by ``+`` or ``.`` are put together. A name on the
-    right is replaced by the constant it was last given; the span is then that of the
-    constant's own literal, where the secret stands.
+    before the operator may be a name or a type, both readings are given. Operands
+    joined by ``+`` or ``.`` are put together. A name on the right is replaced by the
+    constant it was last given. The spans are those of all literals that the value is
+    made of, wherever they stand; unknown names count only if there is no literal.
     """
-    constants: dict[str, tuple[str, int, int]] = {}
+    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     for operator in _OPERATOR.finditer(text):
         names = _targets(text, operator)
         if not names:
             continue
-        at, parts = operator.end(), []
+        at, values, literals, unknown = operator.end(), [], [], []
         while operand := _OPERAND.match(text, at):
             double, single, word, bare = operand.groups()
             if word is not None and word.lower() in _TYPE_WORDS:
                 break
             if word is not None and word in constants:
-                parts.append(constants[word])
+                value, spans = constants[word]
+                values.append(value)
+                literals += spans
             else:
                 group = next(i for i, part in enumerate(operand.groups(), 1) if part is not None)
-                parts.append((operand[group], *operand.span(group)))
+                values.append(operand[group])
+                (literals if word is None else unknown).append(operand.span(group))
             follows = _JOIN.match(text, operand.end()) if bare is None else None
             if not follows:
                 break
             at = follows.end()
-        if parts:
-            start, end = max(((p[1], p[2]) for p in parts), key=lambda s: s[1] - s[0])
-            value = "".join(p[0] for p in parts)
+        if values:
+            value = "".join(values)
+            spans = [s for s in dict.fromkeys(literals or unknown) if s[0] < s[1]]
             for name in names:
-                constants[name] = (value, start, end)
-                yield name, value, start, end
+                constants[name] = (value, spans)
+                yield name, value, spans
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str, str, float]]:
@@ -120,11 +124,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str, str, float]]:
     if "=" in text or ":" in text:
         found += [(m.start(), m.end(), "assign", m[1], 1.0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         literals = {}
-        for name, value, start, end in assignments(text):
+        for name, value, spans in assignments(text):
             score = name_score(name)
             score = score and score * literal_score(value)
             if score >= MIN_SCORE:
-                literals[start, end] = max(literals.get((start, end), ("", 0.0)), (name, score), key=lambda x: x[1])
+                for span in spans:
+                    literals[span] = max(literals.get(span, ("", 0.0)), (name, score), key=lambda x: x[1])
         found += [(start, end, "literal", name, score) for (start, end), (name, score) in literals.items()]
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2]), f[1]))
 
@@ -137,7 +142,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Kinds: ``assign`` (credential word with a value), ``access`` (cloud access key id),
     ``hex`` (long lower-case hex run) and ``literal`` (value of an assignment whose
-    target's name is sensitive). Null and empty texts have no findings; one row
+    target's name is sensitive; one finding for each literal it is joined from). Null and empty texts have no findings; one row
     comes back for each row given; extra columns are ignored.
     """
 

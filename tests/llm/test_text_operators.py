@@ -39,7 +39,7 @@ def test_assignments_resolve_constants():
     found = {name: value for name, value, *_ in secrets.assignments(text)}
     assert found["db_password"] == "q8ZrT4kLw9"
     named = [text[s:e] for s, e, kind, *_ in secrets.find_secrets(text) if kind == "literal"]
-    assert named == ["T4kLw9"]
+    assert named == ["q8Zr", "T4kLw9"]
     assert secrets.redact("token=abc123def x") == "[SECRET] x"
 
 
@@ -57,6 +57,11 @@ def test_secrets_of_typed_declarations(declaration):
     assert "q8ZrT4kLw9" not in secrets.redact(text)
 
 
+def test_all_parts_of_joined_secrets_are_redacted():
+    text = 'HEAD = "q8Zr"\nTAIL = "T4kLw9"\nnote = "q8 plain"\ndb_password = HEAD + prefix + "Mx3" + TAIL'  # made up for the test
+    assert secrets.redact(text) == 'HEAD = "[SECRET]"\nTAIL = "[SECRET]"\nnote = "q8 plain"\ndb_password = HEAD + prefix + "[SECRET]" + TAIL'
+
+
 def test_types_are_no_secrets():
     for text in ("apiToken: string", 'private apiId = "q8ZrT4kLw9"', 'if token: page = "q8ZrT4kLw9"', 'f(token: str, page: str = "q8ZrT4kLw9")'):
         assert not [f for f in secrets.find_secrets(text) if f[2] == "literal"]
