@@ -190,6 +190,41 @@ def test_vectors_against_all_pairs(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_vectors_with_rare_links_are_all_linked(spark, monkeypatch):
+    """Small clusters part many of the few pairs, so that only a comparison of all vectors finds them."""
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 4)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(near_vectors, "COMPARE_ROWS", 0)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1600, 24))
+    x[:30] = x[30:60] + 0.42 * rng.normal(size=(30, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    true = (x @ x.T >= 0.9).sum(1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1600, x[0].tolist())]
+    true[x @ x[0] >= 0.9] += 1
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    found = np.array([r["n_links"] for r in got])
+    assert 20 < (true > 0).sum() < 70 and (found[:1600] <= true).all() and found[:1600].sum() >= 0.9 * true.sum()
+    assert all(r["recall"] >= 0.9 for r in got)
+
+
+def test_comparison_of_all_vectors_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 70)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 8))
+    x[100:] = x[rng.integers(0, 100, 200)] + 0.15 * rng.normal(size=(200, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near, copies = x @ x.T >= 0.9, np.arange(300) % 3 + 1
+    points = spark.createDataFrame([(i, int(copies[i]), bytearray(v.tobytes())) for i, v in enumerate(x)], "id long, copies long, unit binary")
+    counts, links = near_vectors._link_all(points, 300, 0.9)
+    assert {r["id"]: r["links"] for r in counts.collect()} == dict(enumerate((near @ copies - copies).tolist()))
+    group = np.arange(300)
+    for _ in range(300):
+        group = np.where(near, group, 300).min(1)
+    got = {r["id"]: r["component"] for r in components(links).collect()}
+    assert [got.get(i, i) for i in range(300)] == group.tolist()
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["https://A.example.com/en/1?x", "http://www.example.com/en/2", "http://b.net/fr/3#t", "http://c.org/", None, "no address", "http://com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
