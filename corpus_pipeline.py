@@ -22,11 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows with a null id stay."""
-    dropped = near_texts.near_duplicates(docs).where("not kept").select("doc_id")
-    left = join_measured(docs, dropped, "doc_id", "left_anti", near_texts.ID_ROWS)
-    repeated = left.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    return left if repeated.isEmpty() else left.where("doc_id is null").union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    """One document of each group of near-duplicates; rows with a null id stay.
+
+    Different texts that share an id are documents of their own.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1")
+    if repeated.isEmpty():
+        dropped = near_texts.near_duplicates(docs).where("not kept").select("doc_id")
+        return join_measured(docs, dropped, "doc_id", "left_anti", near_texts.ID_ROWS)
+    text_key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    rows = join_measured(docs, repeated, "doc_id", "left").withColumn("_key", F.when(F.col("_n") > 1, text_key).otherwise(F.col("doc_id")))
+    groups = near_texts.near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
+    left = join_measured(rows, groups.where("not kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti", near_texts.ID_ROWS)
+    return left.where("_key is null").union(left.where("_key is not null").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

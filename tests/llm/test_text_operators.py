@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from platewise.llm import fingerprints, language_model, mixing, near_texts, near_vectors, pieces, secrets, sharding, toxicity, url_filter
 from platewise.llm.components import components
 from platewise.llm.queries import URL_RULES, piece_model_path
@@ -131,6 +132,16 @@ def test_near_texts_group(docs, none):
     assert near_texts.near_duplicates(none).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_separately(spark):
+    one, two, three = (" ".join(words(100, seed)) for seed in (11, 12, 13))
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, three), (3, None), (None, one)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), 0) for i, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    got = [(r["doc_id"], r["text"]) for r in left.collect()]
+    assert sorted(t or "" for i, t in got if i is not None) == sorted([one, two, three, ""]) and (None, one) in got and len(got) == 5
+
+
 def test_signature_estimates_probability_jaccard():
     a = (np.arange(1, 401, dtype=np.uint64), np.ones(400))
     b = (np.arange(101, 501, dtype=np.uint64), np.ones(400))
