@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import fingerprints, language_model, mixing, near_texts, near_vectors, pieces, secrets, sharding, toxicity, url_filter
+from platewise.llm import fingerprints, language_model, mixing, near_texts, near_vectors, phrases, pieces, secrets, sharding, toxicity, url_filter
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -107,3 +107,8 @@ def shard_document_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, source_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def mine_document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.mine_phrases(_table(spark, source_dir, "documents"))
