@@ -5,13 +5,13 @@ are counted for each language. A phrase can only be frequent if each of its part
 so candidates are narrowed in passes over the text:
 
 1. Single words are counted.
-2. Adjacent words that are both frequent are tallied as pairs.
-3. Longer phrases are tallied where every adjacent pair in them is frequent.
+2. Adjacent words that are both frequent are tallied as pairs, by hashes of ``PAIR_BITS`` bits.
+3. Phrases are tallied where every adjacent pair in them is frequent by those hashes.
 4. The phrases whose tallies reach the limit form double-array tries. Every text
    position enters a trie at once and goes one word deeper at each level; the
-   accepting states reached are counted and summed over all tasks.
+   accepting states reached are counted, and these counts summed over all tasks.
 
-Words and phrases are 64-bit hashes up to the fourth pass. What is sent to every task
+Words and phrases are hashes up to the fourth pass. What is sent to every task
 has a fixed size: filters of ``FILTER_BITS`` bits, which let through some infrequent
 phrases but lose none, and one trie of about ``TRIE_PHRASES`` phrases at a time. More
 phrases mean more tries, and one more pass over the text for each.
@@ -38,9 +38,11 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 FILTER_BITS = 27
+PAIR_BITS = 40
 TRIE_PHRASES = 200_000
 
 _SEGMENT_BITS = 20
+_SEGMENT_STATES = 1 << 14
 _ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _SEPARATES = _ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -94,13 +96,19 @@ def _appended(phrase: Column, word: Column) -> Column:
 
 def _tally_words(batches):
     for words, langs in _blocks(batches):
-        keys, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
+        _, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
-            [langs.take(pa.array(words.rows[first])), words.spelled(first).cast(pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)],
-            ["lang", "phrase", "key", "n"],
+            [langs.take(pa.array(words.rows[first])), words.spelled(first).cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"]
         )
 
 
+def _hash_words(batches):
+    """The same rows with the hash of their only word."""
+    for batch in batches:
+        keys = [words.keys.view(np.int64) for words, _ in _blocks([batch.rename_columns(["lang", "text", "n"])])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))], ["lang", "phrase", "n", "key"])
+
+
 def _tally_batch(phrases: np.ndarray, parents: np.ndarray, words: np.ndarray, size: int) -> pa.RecordBatch:
     _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
     columns = [pa.array(parents[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(np.full(len(first), size, np.int32)), pa.array(counts)]
@@ -117,13 +125,14 @@ def _tally_pairs(frequent):
         for words, _ in _blocks(batches):
             known = _contains(frequent.value, words.keys)
             at = np.flatnonzero(words.linked & known[:-1] & known[1:])
-            first, second = words.keys[at], words.keys[at + 1]
-            yield _tally_batch(_append(first, second), first, second, 2)
+            pairs = _append(words.keys[at], words.keys[at + 1]) & np.uint64((1 << PAIR_BITS) - 1)
+            pairs, counts = np.unique(pairs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return tally
 
 
-def _tally_longer(frequent_pairs, max_words: int):
+def _tally_phrases(frequent_pairs, max_words: int):
     def tally(batches):
         for words, _ in _blocks(batches):
             keys = words.keys
@@ -131,6 +140,7 @@ def _tally_longer(frequent_pairs, max_words: int):
             pairs = words.linked & _contains(frequent_pairs.value, phrases)
             at = np.flatnonzero(pairs)
             phrases = phrases[at]
+            yield _tally_batch(phrases, keys[at], keys[at + 1], 2)
             for size in range(3, max_words + 1):
                 inside = at + size - 2 < len(pairs)
                 at, phrases = at[inside], phrases[inside]
@@ -239,12 +249,38 @@ def _count_in_trie(trie, max_words: int):
         total = np.zeros(len(trie.value.check), np.int64)
         for words, _ in _blocks(batches):
             total += trie.value.count(words.keys, words.linked, max_words)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(trie.value.keys[found].view(np.int64)), pa.array(total[found])], ["key", "a"])
+        if total.any():
+            segments = [total[first : first + _SEGMENT_STATES].tobytes() for first in range(0, len(total), _SEGMENT_STATES)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(segments))), pa.array(segments)], ["segment", "counts"])
 
     return count
 
 
+def _sum_states(trie):
+    """Sum the counts that tasks made of each segment of states; those of a segment follow each other."""
+
+    def summed(segment: int, total: np.ndarray) -> pa.RecordBatch:
+        found = np.flatnonzero(total)
+        keys = trie.value.keys[segment * _SEGMENT_STATES + found]
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total[found])], ["key", "a"])
+
+    def add(batches):
+        last, total = None, None
+        for batch in batches:
+            for segment, counts in zip(batch["segment"].to_pylist(), batch["counts"]):
+                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                if segment == last:
+                    total += counts
+                    continue
+                if last is not None:
+                    yield summed(last, total)
+                last, total = segment, counts.copy()
+        if last is not None:
+            yield summed(last, total)
+
+    return add
+
+
 def _phrase_counts(docs: DataFrame, candidates: DataFrame, max_words: int) -> DataFrame | None:
     """``key`` and ``a``, the number of occurrences, of every candidate."""
     tries = -(-candidates.count() // TRIE_PHRASES)
@@ -258,25 +294,21 @@ def _phrase_counts(docs: DataFrame, candidates: DataFrame, max_words: int) -> Da
         sizes = np.diff(lists.offsets.to_numpy())
         paths[np.arange(max_words) < sizes[:, None]] = lists.flatten().to_numpy().view(np.uint64)
         trie = docs.sparkSession.sparkContext.broadcast(Trie(paths, members["key"].to_numpy().view(np.uint64)))
-        counts.append(docs.mapInArrow(_count_in_trie(trie, max_words), "key long, a long").groupBy("key").agg(F.sum("a").alias("a")))
+        segments = docs.mapInArrow(_count_in_trie(trie, max_words), "segment long, counts binary")
+        counts.append(segments.repartition("segment").sortWithinPartitions("segment").mapInArrow(_sum_states(trie), "key long, a long"))
     return reduce(DataFrame.union, counts) if counts else None
 
 
 # Scores.
 
 
-def _frequent(tallies: DataFrame, min_count: int) -> DataFrame:
-    sums = tallies.groupBy("parent", "word", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return checkpointed(sums.select("size", "parent", "word", _appended(F.col("parent"), F.col("word")).alias("key")))
-
-
-def _spelled(words: DataFrame, longer: list[DataFrame], max_words: int) -> DataFrame:
+def _spelled(words: DataFrame, tallied: DataFrame, max_words: int) -> DataFrame:
     """Language, text and word hashes of the tallied phrases, each put together from a shorter one and a word."""
     one = words.select("lang", "phrase", "key", F.array("key").alias("words"))
     last = words.select(F.col("key").alias("word"), F.col("phrase").alias("_last"))
     levels = [one]
     for size in range(2, max_words + 1):
-        links = longer[size > 2].where(F.col("size") == size).select("parent", "word", F.col("key").alias("_key"))
+        links = tallied.where(F.col("size") == size).select("parent", "word", F.col("key").alias("_key"))
         text = F.concat_ws(" ", "phrase", "_last").alias("phrase")
         joined = levels[-1].join(links, F.col("key") == F.col("parent")).join(last, "word")
         levels.append(joined.select("lang", text, F.col("_key").alias("key"), F.concat("words", F.array("word")).alias("words")))
@@ -316,18 +348,18 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, ma
     more frequent phrase, then by its text.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = docs.mapInArrow(_tally_words, "lang string, phrase string, key long, n long")
-    words = words.groupBy("lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
-    words = words.withColumn("rare", F.col("n") < min_count)
+    words = docs.mapInArrow(_tally_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # Rare words only count toward the total of their language.
-    words = checkpointed(words.groupBy("lang", "rare", F.when(~F.col("rare"), F.col("phrase")).alias("phrase")).agg(F.min("key").alias("key"), F.sum("n").alias("n")))
+    words = words.select("lang", F.when(F.col("n") >= min_count, F.col("phrase")).alias("phrase"), "n")
+    words = checkpointed(words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = words.where("not rare").drop("rare")
+    words = checkpointed(words.where("phrase is not null").mapInArrow(_hash_words, "lang string, phrase string, n long, key long"))
 
-    schema = "parent long, word long, size int, n long"
-    pairs = _frequent(docs.mapInArrow(_tally_pairs(_filter(words)), schema), min_count)
-    longer = _frequent(docs.mapInArrow(_tally_longer(_filter(pairs), max_words), schema), min_count)
-    candidates = checkpointed(_spelled(words, [pairs, longer], max_words))
+    pairs = docs.mapInArrow(_tally_pairs(_filter(words)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    tallied = docs.mapInArrow(_tally_phrases(_filter(pairs.where(F.col("n") >= min_count)), max_words), "parent long, word long, size int, n long")
+    tallied = tallied.groupBy("parent", "word", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    tallied = checkpointed(tallied.select("size", "parent", "word", _appended(F.col("parent"), F.col("word")).alias("key")))
+    candidates = checkpointed(_spelled(words, tallied, max_words))
     counted = _phrase_counts(docs, candidates, max_words)
     if counted is None:
         return candidates.selectExpr("lang", "0L rank", "phrase", "0L a", "0L l", "0L r", "0L n", "0L score").where("false")
