@@ -36,7 +36,7 @@ class OrderTables:
 
     ``item_rows`` and ``option_rows`` may be given to run the same lineage on a
     subset or a derived version of the raw rows (one ingest date, rows with
-    repeats removed); the manifest always comes from ``source_dir``.
+    repeats removed), and ``feed_files`` on another manifest.
     """
 
     def __init__(
@@ -46,12 +46,14 @@ class OrderTables:
         item_rows: DataFrame | None = None,
         option_rows: DataFrame | None = None,
         strict_time: bool = False,
+        feed_files: DataFrame | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self._item_rows = item_rows
         self._option_rows = option_rows
         self.strict_time = strict_time
+        self._feed_files = feed_files
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
@@ -66,7 +68,7 @@ class OrderTables:
 
     @cached_property
     def feed_files(self) -> DataFrame:
-        return self.raw(FEED_FILES)
+        return self._feed_files if self._feed_files is not None else self.raw(FEED_FILES)
 
     @cached_property
     def calendar_days(self) -> DataFrame:
