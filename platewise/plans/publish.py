@@ -10,14 +10,12 @@ from platewise.operators import churn as churn_ops
 from platewise.operators import customers as cust
 from platewise.operators import reports
 from platewise.plans import jobs
-from platewise.plans.incremental import IncrementalLake, backfill_orders
+from platewise.plans.incremental import DATABASE, IncrementalLake, backfill_orders
 from platewise.schemas import FCT_CUSTOMER_DAY, FCT_ORDER, SILVER_ORDER_ITEMS, SILVER_ORDER_OPTIONS
 from platewise.sources.catalog import recover_partitions, register_table, register_views
 from platewise.sources.lake import write_partitions
 
 DT = StructField("dt", DateType(), True)
-INGEST_DT = StructField("ingest_dt", DateType(), True)
-DATABASE = "orders_lake"
 
 
 def report_views(fct: DataFrame, snapshot: DataFrame) -> dict[str, DataFrame]:
@@ -48,9 +46,11 @@ def publish_tables(spark: SparkSession, source_dir: str, database: str = DATABAS
         snapshot = cust.customer_day_for_dates(fact, cust.default_snapshot_dates(latest))
         write_partitions(snapshot, snapshot_path, by=("dt",), dynamic=False)
 
+    write_partitions(lake.silver_items().drop("ingest_dt"), lake.path("silver_order_items"), by=("dt",), dynamic=False)
+    write_partitions(lake.silver_options().drop("ingest_dt"), lake.path("silver_order_options"), by=("dt",), dynamic=False)
     tables = {
-        "silver_order_items": (lake.path("silver_order_items"), SILVER_ORDER_ITEMS, [DT, INGEST_DT]),
-        "silver_order_options": (lake.path("silver_order_options"), SILVER_ORDER_OPTIONS, [DT, INGEST_DT]),
+        "silver_order_items": (lake.path("silver_order_items"), SILVER_ORDER_ITEMS, [DT]),
+        "silver_order_options": (lake.path("silver_order_options"), SILVER_ORDER_OPTIONS, [DT]),
         "fct_order": (lake.path("fct_order"), FCT_ORDER, [DT]),
         "fct_customer_day": (snapshot_path, FCT_CUSTOMER_DAY, [DT]),
     }

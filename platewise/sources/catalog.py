@@ -49,8 +49,17 @@ def register_table(
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
-    """Make partitions written since registration visible."""
-    spark.catalog.recoverPartitions(table)
+    """Make partitions written since registration visible, and forget those without a folder."""
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+
+
+def remove_partitions(spark: SparkSession, table: str, by: str, dates) -> None:
+    """Overwrite partitions of a registered table with nothing, so that they vanish from storage and catalog."""
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != by)
+    for date in dates:
+        value = "null" if date is None else f"DATE'{date.isoformat()}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{by}` = {value}) SELECT {nulls} WHERE false")
+    recover_partitions(spark, table)
 
 
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
