@@ -51,6 +51,11 @@ def fct_order(items: DataFrame, options: DataFrame | None = None) -> DataFrame:
         )
     else:
         joined = items.join(options, "order_id", "left")
+    return fact_rows(joined)
+
+
+def fact_rows(joined: DataFrame, *more) -> DataFrame:
+    """Fact columns of line totals that carry their option totals, followed by ``more`` columns."""
     option_net = F.coalesce(F.col("option_net"), F.lit(0.0))
     return joined.select(
         "order_id",
@@ -65,4 +70,5 @@ def fct_order(items: DataFrame, options: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.col("has_discount"), F.lit(False)).alias("has_discount"),
         "is_loyalty_member",
         F.col("order_date").alias("dt"),
+        *more,
     )

@@ -301,3 +301,16 @@ def validate_against_baseline(df: DataFrame, baseline: DataFrame, raise_on_failu
     """Check ``df`` against rules derived from ``baseline``'s profile, then the revenue rule."""
     rules = baseline_expectations(profile(baseline).collect())
     return evaluate(df, rules, revenue_rule=True, raise_on_failure=raise_on_failure)
+
+
+def release_check(df: DataFrame, suites: DataFrame, suite_name: str, baseline: DataFrame, raise_on_failure: bool = False) -> DataFrame:
+    """A stored suite, then rules derived from ``baseline``, then the revenue rule, in one pass over ``df``.
+
+    ``stage`` tells which of the three a check belongs to. A failed check stops no other.
+    """
+    suite = parse_suite(suites.where(F.col("suite_name") == suite_name).select("step", "expectation_type", "kwargs").distinct().collect())
+    rules = baseline_expectations(profile(baseline).collect())
+    checks = [Expectation(i, e.expectation_type, e.kwargs) for i, e in enumerate(suite + rules, 1)]
+    results = evaluate(df, checks, revenue_rule=True, raise_on_failure=raise_on_failure)
+    stage = F.when(F.col("step") <= len(suite), "suite").when(F.col("step") <= len(checks), "baseline").otherwise("rule")
+    return results.select("step", stage.alias("stage"), *[c for c in results.columns if c != "step"])

@@ -513,3 +513,81 @@ def loyalty_before_after(fct: DataFrame, days: int = 90) -> DataFrame:
         )
         .withColumn("revenue_change", safe_ratio(F.col("revenue_after") - F.col("revenue_before"), "revenue_before"))
     )
+
+
+def customer_return_curve(fct: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how long customers stay away, after first and after later visits.
+
+    A visit is a day on which a customer ordered. The wait after a customer's last visit is
+    still open at the latest order date; it counts as long as it is known to have lasted.
+    """
+    visits = fct.where("customer_id is not null and order_date is not null").select("customer_id", "order_date").distinct()
+    latest = visits.agg(F.max("order_date").alias("latest"))
+    own = Window.partitionBy("customer_id").orderBy("order_date")
+    following = F.lead("order_date").over(own)
+    visits = visits.select("order_date", following.alias("following"), F.lag("order_date").over(own).isNull().alias("first_visit"))
+    # A single row, so this join sends one date to every task.
+    waits = visits.join(F.broadcast(latest)).select(
+        "first_visit", F.datediff(F.coalesce("following", "latest"), "order_date").alias("gap_days"), F.col("following").isNotNull().alias("ended")
+    )
+    gaps = waits.groupBy("first_visit", "gap_days").agg(F.count(F.lit(1)).alias("_waits"), F.count_if("ended").alias("returned"))
+    by_gap = Window.partitionBy("first_visit").orderBy("gap_days")
+    gaps = gaps.withColumn("waiting", F.sum("_waits").over(by_gap.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    gaps = gaps.where("gap_days >= 1 and returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("waiting")).over(by_gap.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return gaps.select("first_visit", "gap_days", "waiting", "returned", stayed.alias("still_away"))
+
+
+def discount_return_effect(fct: DataFrame, silver_options: DataFrame, days: int = 30) -> DataFrame:
+    """Per kind of discount: how many customers order again within ``days``, and what they then spend.
+
+    Orders whose ``days`` are not over yet at the latest order date are left out. An order with
+    several discounts counts for each; undiscounted orders form one group without a name.
+    """
+    known = fct.where("customer_id is not null and order_date is not null")
+    own_days = known.groupBy("customer_id", "order_date").agg(F.sum(money("revenue_net")).alias("_revenue"))
+    later = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(1, days)
+    after = own_days.select(
+        "customer_id", "order_date", (F.count(F.lit(1)).over(later) > 0).alias("_returned"), F.coalesce(F.sum("_revenue").over(later), F.lit(0)).alias("_after")
+    )
+    latest = fct.agg(F.max("order_date").alias("latest"))
+    counted = known.join(F.broadcast(latest), F.date_add("order_date", days) <= F.col("latest")).join(after, ["customer_id", "order_date"])
+    names = silver_options.where("option_price < 0").select("order_id", F.col("option_name").alias("discount_name")).distinct()
+    discounted = counted.where("has_discount").join(names, "order_id")
+    rows = counted.where("not has_discount").withColumn("discount_name", F.lit(None).cast("string")).unionByName(discounted)
+    return rows.groupBy("has_discount", "discount_name").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        safe_ratio(exact_sum("revenue_net"), F.count(F.lit(1))).alias("aov"),
+        F.count_if("_returned").alias("returned"),
+        safe_ratio(F.count_if("_returned"), F.count(F.lit(1))).alias("return_rate"),
+        safe_ratio(F.sum("_after"), F.count(F.lit(1))).alias("revenue_after"),
+    )
+
+
+def same_store_sales_growth(fct: DataFrame) -> DataFrame:
+    """Monthly growth over the year before, at locations that were open before that year's month."""
+    months = fct.where("restaurant_id is not null and order_date is not null").groupBy("restaurant_id", _month().alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(money("revenue_net")).alias("revenue"), F.min("order_date").alias("_first")
+    )
+    opened = months.groupBy("restaurant_id").agg(F.min("_first").alias("opened"))
+    base = months.select("restaurant_id", F.add_months("month", 12).alias("month"), F.col("orders").alias("orders_base"), F.col("revenue").alias("revenue_base"))
+    comparable = months.join(base, ["restaurant_id", "month"]).join(opened, "restaurant_id").where(F.col("opened") < F.add_months("month", -12))
+    totals = comparable.groupBy("month").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast(DoubleType()).alias("revenue_net"),
+        F.sum("orders_base").alias("orders_base"),
+        F.sum("revenue_base").cast(DoubleType()).alias("revenue_base"),
+    )
+
+    def growth(now, before):
+        return safe_ratio(now - before, before)
+
+    aov, aov_base = safe_ratio("revenue_net", "orders"), safe_ratio("revenue_base", "orders_base")
+    return totals.select(
+        "*",
+        growth(F.col("revenue_net"), F.col("revenue_base")).alias("revenue_growth"),
+        growth(F.col("orders"), F.col("orders_base")).alias("orders_growth"),
+        growth(aov, aov_base).alias("aov_growth"),
+    )

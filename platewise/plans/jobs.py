@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField
 
 from platewise.operators import churn as churn_ops
 from platewise.operators import customers as cust
-from platewise.operators import approx, dates, diagnostics, models, quality, reports
+from platewise.operators import approx, dates, diagnostics, history, models, quality, reports
 from platewise.operators.conform import (
     SILVER_ITEM_COLUMNS,
     SILVER_OPTION_COLUMNS,
@@ -252,6 +252,46 @@ def loyalty_before_after(spark: SparkSession, source_dir: str, days: int = 90) -
     return reports.loyalty_before_after(OrderTables(spark, source_dir).fct_order, days)
 
 
+def customer_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers stay away before ordering again, after a first and after later visits."""
+    return reports.customer_return_curve(OrderTables(spark, source_dir).fct_order)
+
+
+def discount_return_effect(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Per kind of discount: customers who order again within 30 days, and what they then spend."""
+    tables = OrderTables(spark, source_dir)
+    return reports.discount_return_effect(tables.fct_order, tables.usable_options, days)
+
+
+def same_store_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly growth over the year before at locations already open then."""
+    return reports.same_store_sales_growth(OrderTables(spark, source_dir).fct_order)
+
+
+# How the fact changed as batches arrived.
+
+
+def fct_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each fact row, with the ingest dates between which it held."""
+    tables = OrderTables(spark, source_dir)
+    return history.fct_order_history(tables.silver_items, tables.usable_options)
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's orders and revenue as they stood at every month end since."""
+    tables = OrderTables(spark, source_dir)
+    ingest_dates = tables.item_rows.select("ingest_dt").union(tables.option_rows.select("ingest_dt"))
+    last = ingest_dates.agg(F.max("ingest_dt")).first()[0]
+    return history.monthly_revenue_restatements(fct_order_history(spark, source_dir), last)
+
+
+def partition_overwrite_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date, what the original daily job's overwrites lost against the full fact."""
+    strict = OrderTables(spark, source_dir, strict_time=True)
+    kept = history.last_written_fact(strict.silver_items, strict.usable_options)
+    return history.partition_overwrite_audit(kept, OrderTables(spark, source_dir).fct_order)
+
+
 # Customer snapshot and the reports on it.
 
 
@@ -390,15 +430,31 @@ def profile_fct_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile(OrderTables(spark, source_dir).fct_order)
 
 
-def validate_batch_against_baseline(spark: SparkSession, source_dir: str, month=None) -> DataFrame:
-    """One month of the fact against rules from the previous month's profile, then the revenue rule."""
-    fct = OrderTables(spark, source_dir).fct_order
+def _month_and_baseline(fct: DataFrame, month) -> tuple[DataFrame, DataFrame]:
+    """Fact rows of a month (default: the latest with orders) and of the month before."""
     if month is None:
         month = fct.agg(F.max(F.trunc("order_date", "month"))).first()[0]
     month_start = F.lit(month).cast("date")
     in_month = F.trunc("order_date", "month") == month_start
     in_prior = F.trunc("order_date", "month") == F.add_months(month_start, -1)
-    return quality.validate_against_baseline(fct.where(in_month), fct.where(in_prior))
+    return fct.where(in_month), fct.where(in_prior)
+
+
+def validate_batch_against_baseline(spark: SparkSession, source_dir: str, month=None) -> DataFrame:
+    """One month of the fact against rules from the previous month's profile, then the revenue rule."""
+    return quality.validate_against_baseline(*_month_and_baseline(OrderTables(spark, source_dir).fct_order, month))
+
+
+def release_check_fct_order(
+    spark: SparkSession, source_dir: str, suite: str = "gold_fct_order", month=None, raise_on_failure: bool = False
+) -> DataFrame:
+    """One month of the fact against a stored suite, the previous month and the revenue rule.
+
+    With ``raise_on_failure`` an error names all failed checks.
+    """
+    tables = OrderTables(spark, source_dir)
+    rows, baseline = _month_and_baseline(tables.fct_order, month)
+    return quality.release_check(rows, tables.quality_suites, suite, baseline, raise_on_failure)
 
 
 # Calendar.
