@@ -9,7 +9,6 @@ and return the table as read back, so the result is what a later reader sees.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +26,14 @@ from platewise.operators.conform import (
 )
 from platewise.operators.orders import FCT_ORDER_COLUMNS, option_totals as _option_totals
 from platewise.plans.build import OrderTables
+from platewise.plans.stored import StoredTables
 from platewise.schemas import FCT_CUSTOMER_DAY, FCT_ORDER, SILVER_ORDER_ITEMS, SILVER_ORDER_OPTIONS
-from platewise.sources.lake import lake_path, read_table, write_partitions
+from platewise.sources.lake import read_table, source_area, write_partitions
 from platewise.sources.raw import ITEM_CSV_COLUMNS, OPTION_CSV_COLUMNS
 
 INGEST_DT = StructField("ingest_dt", DateType(), True)
 
 
-def source_area(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    """A lake folder private to one source folder, so different sources never mix."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return lake_path(spark, f"source-{tag}", *parts)
-
-
 def _store(df: DataFrame, path: str, schema, by=("dt",), extra=()) -> DataFrame:
     write_partitions(df, path, by=by, dynamic=False)
     spark = df.sparkSession
@@ -136,7 +130,7 @@ def _without_repeats_tables(spark: SparkSession, source_dir: str) -> OrderTables
 
 def sales_trends_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue, orders and AOV per calendar month of order date."""
-    return reports.sales_trends_monthly(OrderTables(spark, source_dir).fct_order)
+    return reports.sales_trends_monthly(StoredTables(spark, source_dir).fct_order)
 
 
 def recent_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,82 +140,82 @@ def recent_monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loyalty_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, orders, AOV and repeat rate for loyal, not loyal and unflagged orders."""
-    return reports.loyalty_impact(OrderTables(spark, source_dir).fct_order)
+    return reports.loyalty_impact(StoredTables(spark, source_dir).fct_order)
 
 
 def location_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue, orders and AOV per location, highest revenue first."""
-    return reports.location_performance(OrderTables(spark, source_dir).fct_order)
+    return reports.location_performance(StoredTables(spark, source_dir).fct_order)
 
 
 def discount_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross, net, orders and net-to-gross ratio for discounted versus other orders."""
-    return reports.discount_effectiveness(OrderTables(spark, source_dir).fct_order)
+    return reports.discount_effectiveness(StoredTables(spark, source_dir).fct_order)
 
 
 def location_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location: share of repeat customers and orders per complete week."""
-    return reports.location_retention(OrderTables(spark, source_dir).fct_order)
+    return reports.location_retention(StoredTables(spark, source_dir).fct_order)
 
 
 def location_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location performance joined with retention rates, highest revenue first."""
-    return reports.location_scorecard(OrderTables(spark, source_dir).fct_order)
+    return reports.location_scorecard(StoredTables(spark, source_dir).fct_order)
 
 
 def location_order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location: orders, first and last order date, orders per complete week."""
-    return reports.location_order_frequency(OrderTables(spark, source_dir).fct_order)
+    return reports.location_order_frequency(StoredTables(spark, source_dir).fct_order)
 
 
 def daily_location_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location and order date: net revenue, orders, AOV and distinct customers."""
-    return reports.daily_location_sales(OrderTables(spark, source_dir).fct_order)
+    return reports.daily_location_sales(StoredTables(spark, source_dir).fct_order)
 
 
 def discount_share_by_location_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location and month: discounted share of orders and gross-to-net movement."""
-    return reports.discount_share_by_location_month(OrderTables(spark, source_dir).fct_order)
+    return reports.discount_share_by_location_month(StoredTables(spark, source_dir).fct_order)
 
 
 def ever_loyal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: whether any order was flagged as a loyalty member."""
-    return reports.ever_loyal(OrderTables(spark, source_dir).fct_order)
+    return reports.ever_loyal(StoredTables(spark, source_dir).fct_order)
 
 
 def loyalty_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean lifetime net revenue and orders per customer, ever-loyal versus never flagged."""
-    return reports.loyalty_lifetime_value(OrderTables(spark, source_dir).fct_order)
+    return reports.loyalty_lifetime_value(StoredTables(spark, source_dir).fct_order)
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per customer: first and last order, orders, LTV, AOV, loyalty and home location."""
-    return reports.customer_lifetime_summary(OrderTables(spark, source_dir).fct_order)
+    return reports.customer_lifetime_summary(StoredTables(spark, source_dir).fct_order)
 
 
 def top_customers_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest net revenue at each location."""
-    return reports.top_customers_by_location(OrderTables(spark, source_dir).fct_order, 10)
+    return reports.top_customers_by_location(StoredTables(spark, source_dir).fct_order, 10)
 
 
 def customer_monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention of each first-order cohort."""
-    return reports.customer_monthly_cohorts(OrderTables(spark, source_dir).fct_order)
+    return reports.customer_monthly_cohorts(StoredTables(spark, source_dir).fct_order)
 
 
 def split_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that became several fact rows, and the option amount counted repeatedly."""
-    return reports.split_orders(OrderTables(spark, source_dir).fct_order)
+    return reports.split_orders(StoredTables(spark, source_dir).fct_order)
 
 
 def previous_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with the customer's previous order date."""
-    return reports.previous_order_date(OrderTables(spark, source_dir).fct_order)
+    return reports.previous_order_date(StoredTables(spark, source_dir).fct_order)
 
 
 def avg_order_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: mean days between consecutive orders over all history."""
-    return reports.avg_order_gap(OrderTables(spark, source_dir).fct_order)
+    return reports.avg_order_gap(StoredTables(spark, source_dir).fct_order)
 
 
 # Reports on silver.
@@ -249,23 +243,23 @@ def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loyalty_before_after(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
     """The same customers' orders and revenue before and after they joined the loyalty programme."""
-    return reports.loyalty_before_after(OrderTables(spark, source_dir).fct_order, days)
+    return reports.loyalty_before_after(StoredTables(spark, source_dir).fct_order, days)
 
 
 def customer_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long customers stay away before ordering again, after a first and after later visits."""
-    return reports.customer_return_curve(OrderTables(spark, source_dir).fct_order)
+    return reports.customer_return_curve(StoredTables(spark, source_dir).fct_order)
 
 
 def discount_return_effect(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     """Per kind of discount: customers who order again within 30 days, and what they then spend."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     return reports.discount_return_effect(tables.fct_order, tables.usable_options, days)
 
 
 def same_store_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly growth over the year before at locations already open then."""
-    return reports.same_store_sales_growth(OrderTables(spark, source_dir).fct_order)
+    return reports.same_store_sales_growth(StoredTables(spark, source_dir).fct_order)
 
 
 # How the fact changed as batches arrived.
@@ -273,13 +267,13 @@ def same_store_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each fact row, with the ingest dates between which it held."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     return history.fct_order_history(tables.silver_items, tables.usable_options)
 
 
 def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's orders and revenue as they stood at every month end since."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     ingest_dates = tables.item_rows.select("ingest_dt").union(tables.option_rows.select("ingest_dt"))
     last = ingest_dates.agg(F.max("ingest_dt")).first()[0]
     return history.monthly_revenue_restatements(fct_order_history(spark, source_dir), last)
@@ -311,14 +305,14 @@ def _snapshot(tables: OrderTables, dates=None) -> DataFrame:
 
 def fct_customer_day_dates(spark: SparkSession, source_dir: str, dates=None) -> DataFrame:
     """Customer-day snapshot for the requested dates (default: latest order date and 30 days before)."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     path = source_area(spark, source_dir, "rebuild", "fct_customer_day_dates")
     return _store(_snapshot(tables, dates), path, FCT_CUSTOMER_DAY)
 
 
 def fct_customer_day_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-day snapshot for every day from the first to the last order date."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     snapshot = cust.customer_day_range(tables.fct_order)
     path = source_area(spark, source_dir, "rebuild", "fct_customer_day")
     return _store(snapshot, path, FCT_CUSTOMER_DAY)
@@ -332,27 +326,27 @@ def _churn(tables: OrderTables) -> DataFrame:
 
 def churn_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer on the latest snapshot day: recency, activity, at-risk flag, gap and spend change."""
-    return _churn(OrderTables(spark, source_dir))
+    return _churn(StoredTables(spark, source_dir))
 
 
 def churn_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Severity labels for every churn row's order gap and spend change."""
-    return churn_ops.churn_severity(_churn(OrderTables(spark, source_dir)))
+    return churn_ops.churn_severity(_churn(StoredTables(spark, source_dir)))
 
 
 def churn_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 200 most lapsed at-risk customers, labelled and formatted for display."""
-    return churn_ops.churn_watchlist(_churn(OrderTables(spark, source_dir)), 200)
+    return churn_ops.churn_watchlist(_churn(StoredTables(spark, source_dir)), 200)
 
 
 def at_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer at risk on the latest snapshot day, uncapped."""
-    return churn_ops.at_risk_customers(_churn(OrderTables(spark, source_dir)))
+    return churn_ops.at_risk_customers(_churn(StoredTables(spark, source_dir)))
 
 
 def at_risk_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers are at risk on the latest snapshot day, before any display cap."""
-    return churn_ops.at_risk_count(_churn(OrderTables(spark, source_dir)))
+    return churn_ops.at_risk_count(_churn(StoredTables(spark, source_dir)))
 
 
 def _segmentation(tables: OrderTables) -> DataFrame:
@@ -364,23 +358,23 @@ def _segmentation(tables: OrderTables) -> DataFrame:
 
 def customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers on the latest snapshot day by value band, RFM segment and ever-loyal flag."""
-    return _segmentation(OrderTables(spark, source_dir))
+    return _segmentation(StoredTables(spark, source_dir))
 
 
 def segment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segmentation counts re-totalled by band, by segment and overall."""
-    return churn_ops.segment_totals(_segmentation(OrderTables(spark, source_dir)))
+    return churn_ops.segment_totals(_segmentation(StoredTables(spark, source_dir)))
 
 
 def rfm_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How customers moved between RFM segments over the last 30 days."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     return cust.rfm_transitions(_snapshot(tables), 30, as_of=tables.latest_order_date())
 
 
 def winback_rate(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Of customers at risk on a date, the share who ordered again within the next 30 days."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     if as_of is None:
         latest = tables.latest_order_date()
         as_of = latest - _dt.timedelta(days=30) if latest is not None else None
@@ -397,7 +391,7 @@ def _suite_result(tables: OrderTables, df: DataFrame, suite: str, revenue_rule:
 
 def validate_fct_order_suite(spark: SparkSession, source_dir: str, suite: str = "gold_fct_order") -> DataFrame:
     """The order fact against a stored suite plus the revenue rule, in one pass."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     return _suite_result(tables, tables.fct_order, suite, revenue_rule=True)
 
 
@@ -427,7 +421,7 @@ def validate_silver_items_suite(spark: SparkSession, source_dir: str) -> DataFra
 
 def profile_fct_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, NULL share per column and numeric ranges of the order fact."""
-    return quality.profile(OrderTables(spark, source_dir).fct_order)
+    return quality.profile(StoredTables(spark, source_dir).fct_order)
 
 
 def _month_and_baseline(fct: DataFrame, month) -> tuple[DataFrame, DataFrame]:
@@ -442,7 +436,7 @@ def _month_and_baseline(fct: DataFrame, month) -> tuple[DataFrame, DataFrame]:
 
 def validate_batch_against_baseline(spark: SparkSession, source_dir: str, month=None) -> DataFrame:
     """One month of the fact against rules from the previous month's profile, then the revenue rule."""
-    return quality.validate_against_baseline(*_month_and_baseline(OrderTables(spark, source_dir).fct_order, month))
+    return quality.validate_against_baseline(*_month_and_baseline(StoredTables(spark, source_dir).fct_order, month))
 
 
 def release_check_fct_order(
@@ -452,7 +446,7 @@ def release_check_fct_order(
 
     With ``raise_on_failure`` an error names all failed checks.
     """
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     rows, baseline = _month_and_baseline(tables.fct_order, month)
     return quality.release_check(rows, tables.quality_suites, suite, baseline, raise_on_failure)
 
@@ -477,7 +471,7 @@ def date_dim(
 
 def sales_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per calendar day on holidays, weekends and weekdays."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     fct = tables.fct_order
     bounds = fct.agg(F.min("order_date"), F.max("order_date")).first()
     if bounds[0] is None:
@@ -536,12 +530,12 @@ def batch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_location_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location and month: exact orders and sketched distinct customers."""
-    return approx.approx_distinct_customers_by_location_month(OrderTables(spark, source_dir).fct_order)
+    return approx.approx_distinct_customers_by_location_month(StoredTables(spark, source_dir).fct_order)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location: approximate median, 90th and 99th percentile of net order value."""
-    return approx.approx_order_value_quantiles(OrderTables(spark, source_dir).fct_order)
+    return approx.approx_order_value_quantiles(StoredTables(spark, source_dir).fct_order)
 
 
 def approx_top_items(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -569,7 +563,7 @@ def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     The fitted pipeline is stored with its training date, next to its
     evaluation (ROC AUC against the true outcome after the scoring date).
     """
-    fct = OrderTables(spark, source_dir).fct_order.persist()
+    fct = StoredTables(spark, source_dir).fct_order.persist()
     latest = fct.agg(F.max("order_date")).first()[0]
     train_on, score_on = latest - _dt.timedelta(days=135), latest - _dt.timedelta(days=45)
     model = models.train_churn_model(models.churn_training_set(fct, train_on))
@@ -583,7 +577,7 @@ def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train at L - 180 on the next 90 days' net revenue; forecast every customer at L - 90."""
-    fct = OrderTables(spark, source_dir).fct_order.persist()
+    fct = StoredTables(spark, source_dir).fct_order.persist()
     latest = fct.agg(F.max("order_date")).first()[0]
     train_on, score_on = latest - _dt.timedelta(days=180), latest - _dt.timedelta(days=90)
     model = models.train_clv_model(models.clv_training_set(fct, train_on))
@@ -594,14 +588,14 @@ def clv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders per location for the last 28 days, from rows dated before them."""
-    fct = OrderTables(spark, source_dir).fct_order
+    fct = StoredTables(spark, source_dir).fct_order
     latest = fct.agg(F.max("order_date")).first()[0]
     return models.forecast_daily_orders(fct, latest - _dt.timedelta(days=27), horizon_days=28)
 
 
 def rfm_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Customers on the latest snapshot day clustered on recency, frequency and monetary value."""
-    tables = OrderTables(spark, source_dir)
+    tables = StoredTables(spark, source_dir)
     latest = tables.latest_order_date()
     snapshot = cust.customer_day_for_dates(tables.fct_order, [latest])
     return models.rfm_clusters(snapshot, k=k)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from platewise.operators.headers import feed_header_check
 from platewise.operators.orders import FCT_ORDER_COLUMNS
 from platewise.plans.build import OrderTables
-from platewise.plans.jobs import source_area
 from platewise.schemas import FCT_ORDER, ITEMS_FEED, OPTIONS_FEED
 from platewise.sources import csv_feed
-from platewise.sources.lake import read_table, write_partitions
+from platewise.sources.lake import read_table, source_area, write_partitions
 from platewise.sources.raw import FEED_FILES, ITEM_ROWS, OPTION_ROWS, read_raw
 
 ROW_TABLES = {ITEMS_FEED: ITEM_ROWS, OPTIONS_FEED: OPTION_ROWS}

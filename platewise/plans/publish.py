@@ -9,11 +9,11 @@ from pyspark.sql.types import DateType, StructField
 from platewise.operators import churn as churn_ops
 from platewise.operators import customers as cust
 from platewise.operators import reports
-from platewise.plans import jobs
 from platewise.plans.incremental import DATABASE, IncrementalLake, backfill_orders
+from platewise.plans.stored import stored_fact
 from platewise.schemas import FCT_CUSTOMER_DAY, FCT_ORDER, SILVER_ORDER_ITEMS, SILVER_ORDER_OPTIONS
 from platewise.sources.catalog import recover_partitions, register_table, register_views
-from platewise.sources.lake import write_partitions
+from platewise.sources.lake import checkpointed, write_partitions
 
 DT = StructField("dt", DateType(), True)
 
@@ -88,27 +88,22 @@ def publish_tables(spark: SparkSession, source_dir: str, database: str = DATABAS
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all six dashboard tabs in one run; one row per tab with its row count.
 
-    The fact and the two-date snapshot are computed once and cached for the
-    run, so the six reports share them instead of re-reading raw data.
+    The six reports share the stored fact and one two-date snapshot.
     """
-    tables = jobs.OrderTables(spark, source_dir)
-    fct = tables.fct_order.persist()
-    try:
-        latest = fct.agg(F.max("order_date")).first()[0]
-        snapshot = cust.customer_day_for_dates(fct, cust.default_snapshot_dates(latest)).persist()
-        churn = cust.churn_indicators(snapshot, reports.avg_order_gap(fct))
-        tabs = {
-            "segmentation": cust.customer_segmentation(snapshot, reports.ever_loyal(fct)),
-            "churn_watchlist": churn_ops.churn_watchlist(churn, 200),
-            "monthly_trends": reports.recent_months(reports.sales_trends_monthly(fct), 24),
-            "loyalty": reports.loyalty_impact(fct),
-            "location_scorecard": reports.location_scorecard(fct),
-            "discounts": reports.discount_effectiveness(fct),
-        }
-        register_views(spark, {f"dashboard_{k}": v for k, v in tabs.items()})
-        rows = [(name, df.count()) for name, df in tabs.items()]
-    finally:
-        fct.unpersist()
+    fct = stored_fact(spark, source_dir)
+    latest = fct.agg(F.max("order_date")).first()[0]
+    snapshot = checkpointed(cust.customer_day_for_dates(fct, cust.default_snapshot_dates(latest)))
+    churn = cust.churn_indicators(snapshot, reports.avg_order_gap(fct))
+    tabs = {
+        "segmentation": cust.customer_segmentation(snapshot, reports.ever_loyal(fct)),
+        "churn_watchlist": churn_ops.churn_watchlist(churn, 200),
+        "monthly_trends": reports.recent_months(reports.sales_trends_monthly(fct), 24),
+        "loyalty": reports.loyalty_impact(fct),
+        "location_scorecard": reports.location_scorecard(fct),
+        "discounts": reports.discount_effectiveness(fct),
+    }
+    register_views(spark, {f"dashboard_{k}": v for k, v in tabs.items()})
+    rows = [(name, df.count()) for name, df in tabs.items()]
     return spark.createDataFrame(rows, "tab string, rows bigint")
 
 

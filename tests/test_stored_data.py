@@ -1,13 +1,15 @@
 """Numbers, feeds, re-runs and publishing keep every value. All rows are made up for the tests."""
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from platewise.functions import parsing
-from platewise.plans import incremental
+from platewise.plans import incremental, jobs
 from platewise.schemas import FCT_ORDER
 from platewise.sources import catalog, csv_feed
 from tests.rawdata import RawFolder
@@ -67,3 +69,16 @@ def test_table_follows_its_path(spark, tmp_path):
         catalog.register_table(spark, "follow_path", "fact", str(tmp_path / path), fields, [day])
         catalog.recover_partitions(spark, "follow_path.fact")
         assert sorted(r["order_id"] for r in spark.table("follow_path.fact").collect()) == ids
+
+
+def test_reports_share_a_stored_fact_that_is_never_stale(spark):
+    first, second = ITEMS + "o1,l1,r1,c1,2023-03-01T10:00:00.000Z,3.0,1,true", ITEMS + "o1,l1,r1,c1,2023-03-01T10:00:00.000Z,4.0,1,true"
+    source = RawFolder().deliver("order_items", D(2023, 3, 2), first).write()
+    jobs.sales_trends_monthly(spark, source).collect()
+    report = jobs.location_performance(spark, source)
+    assert "order_item_rows" not in report._jdf.queryExecution().toString()
+    assert report.first()["revenue_net"] == 3.0
+    changed = RawFolder().deliver("order_items", D(2023, 3, 2), second).write()
+    for name in os.listdir(changed):
+        shutil.copy(os.path.join(changed, name), source)
+    assert jobs.location_performance(spark, source).first()["revenue_net"] == 4.0
