@@ -1,90 +1,54 @@
-"""Competition ranking within groups, for very large groups.
+"""Scores from 1 to n by rank within groups, for very large groups.
 
-``rank()`` over ``partitionBy(group)`` sorts each group in one task. For RFM
-scores a group is a whole snapshot day, which may hold every customer. With
-``buckets`` > 1, each group's values are first cut into value ranges at
-approximate quantiles; rows are ranked inside (group, range) in parallel and
-shifted by the number of rows in all lower ranges. Equal values always fall
-in the same range, so the ranks are exactly those of ``rank()``.
+A row's score follows from its competition rank: ``1 + n * (rank - 1) div rows``. ``rank()`` would
+sort each group in one task, and for customer scores a group is a whole snapshot day. But
+a row only needs to know which of the n - 1 cut-offs of its group it exceeds. These are
+selected exactly from counts of values, and joined back as one row for each group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
+# Approximate quantiles are off by at most one row in so many.
+_ACCURACY = 2000
 
-def _ordered(value: str, descending: bool, nulls_first: bool) -> Column:
-    c = F.col(value)
-    if descending:
-        return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
-    return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
 
+def cutoffs(df: DataFrame, group: str, value: Column, out: str, scores: int = 5) -> DataFrame:
+    """Per ``group``, the array ``out`` of values that rows must exceed for each score above 1.
 
-def competition_rank(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    descending: bool = False,
-    nulls_first: bool = True,
-    buckets: int = 1,
-) -> DataFrame:
-    """Add ``out``: 1 + the number of rows of the same ``group`` ordered strictly before this one."""
-    order = _ordered(value, descending, nulls_first)
-    if buckets <= 1:
-        return df.withColumn(out, F.rank().over(Window.partitionBy(group).orderBy(order)))
-
-    key = F.col(value).cast("double")
-    sign = F.lit(-1.0) if descending else F.lit(1.0)
-    sort_key = key * sign
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(group).agg(F.percentile_approx(sort_key, probs, 1000).alias("cuts"))
-    bucketed = df.join(cuts, group, "left").withColumn(
-        "_bucket",
-        F.when(F.col(value).isNull(), F.lit(-1 if nulls_first else buckets)).otherwise(
-            F.size(F.filter("cuts", lambda cut: cut < sort_key))
-        ),
-    )
-    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    inner = Window.partitionBy(group, "_bucket").orderBy(order)
-    ranked = bucketed.withColumn("_inner", F.rank().over(inner))
-    return (
-        ranked.join(offsets.select(group, "_bucket", "_offset"), [group, "_bucket"])
-        .withColumn(out, (F.col("_offset") + F.col("_inner")).cast(IntegerType()))
-        .drop("cuts", "_bucket", "_inner", "_offset")
-    )
+    Values are numbers without NULLs. This suits values with few distinct levels in a group;
+    see ``narrowed`` for others.
+    """
+    counts = df.groupBy(group, value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    within = Window.partitionBy(group)
+    so_far = within.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.select(group, "_value", F.sum("_rows").over(so_far).alias("_upto"), F.sum("_rows").over(within).alias("_all"))
+    # Score k + 1 takes at least k/n of all rows below: the value at that place must be exceeded.
+    places = [F.expr(f"({k} * _all + {scores - 1}) div {scores}") for k in range(1, scores)]
+    return counts.groupBy(group).agg(F.array(*[F.min(F.when(F.col("_upto") >= place, F.col("_value"))) for place in places]).alias(out))
 
 
-def rank_by_counts(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    descending: bool = False,
-    nulls_first: bool = True,
-) -> DataFrame:
-    """Competition rank from value counts: 1 + rows of the group with a value ordered before.
+def narrowed(df: DataFrame, group: str, value: str, scores: int = 5) -> DataFrame:
+    """``df`` with few distinct values of ``value``, and the same cut-offs.
 
-    Rows are counted per (group, value) with map-side partial aggregation; a
-    running sum over that small table gives each value's rank, which is joined
-    back. No sort of the full data is needed, and no group has to fit in one
-    task, so this suits values with few distinct levels (day counts, order
-    counts). The ranks equal those of ``rank()``.
+    Values near a cut-off, by approximate quantiles, stay. All others become the next
+    lower of the bounds between which values stay, which changes no cut-off.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(group).orderBy(_ordered(value, descending, nulls_first)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = counts.select(
-        F.col(group).alias("_g"),
-        F.col(value).alias("_v"),
-        (F.coalesce(F.sum("_c").over(before), F.lit(0)) + 1).cast(IntegerType()).alias(out),
-    )
-    joined = df.join(
-        ranks, (F.col(group) == F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")), "inner"
-    )
-    return joined.drop("_g", "_v")
+    margin = 2 / _ACCURACY
+    shares = [share for k in range(1, scores) for share in (k / scores - margin, k / scores + margin)]
+    bounds = df.groupBy(group).agg(F.percentile_approx(value, shares, _ACCURACY).alias("_bounds"))
+    ranges = [(F.col("_bounds")[i], F.col("_bounds")[i + 1]) for i in range(0, len(shares), 2)]
+    kept = F.lit(False)
+    for low, high in ranges:
+        kept = kept | F.col(value).between(low, high)
+    lower = F.greatest(F.lit(float("-inf")), *[F.when(high < F.col(value), high) for _, high in ranges])
+    # One row for each group; groups are days.
+    rows = df.select(group, value).join(F.broadcast(bounds), group)
+    return rows.select(group, F.when(kept, F.col(value)).otherwise(lower).alias(value))
+
+
+def score(value: Column, limits: str) -> Column:
+    """1 and one more for each cut-off in ``limits`` that ``value`` exceeds."""
+    return F.aggregate(F.col(limits), F.lit(1), lambda total, limit: total + (value > limit).cast("int"))

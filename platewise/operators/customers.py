@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from platewise.functions.money import money, safe_ratio
-from platewise.functions.ranking import competition_rank, rank_by_counts
+from platewise.functions.ranking import cutoffs, narrowed, score
 from platewise.schemas import FCT_CUSTOMER_DAY
 from platewise.sources.lake import checkpointed
 
@@ -47,32 +47,22 @@ def daily_customer_orders(fct: DataFrame) -> DataFrame:
     )
 
 
-# Value ranges per snapshot day for RFM ranking when only a few days are requested
-# (each such day holds nearly every customer, so it is split for parallel ranking).
-FEW_DATES_RANK_BUCKETS = 32
-
-
-def _finish(measures: DataFrame, rank_buckets: int = 1) -> DataFrame:
+def _finish(measures: DataFrame) -> DataFrame:
     """Add AOV, RFM scores, segments and bands to per-(customer, dt) measures.
 
-    The customers per day come from an aggregate joined back (one small row
-    per day), not a window, so no day has to sit in one task for counting.
+    Scores come from cut-offs, joined as one row a day, so no day is sorted in one task.
     """
-    # The scores read the measures several times (per-day counts, value counts,
-    # ranks); a reliable checkpoint computes them once and keeps the plan small.
+    # The scores read the measures several times; a reliable checkpoint computes
+    # them once and keeps the plan small.
     measures = checkpointed(measures)
-    per_day = measures.groupBy("dt").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = measures.join(per_day, "dt")
-    # Recency and frequency have few distinct levels per day: rank them from value
-    # counts. Lifetime value is nearly distinct per customer: rank it directly.
-    scored = rank_by_counts(with_n, "dt", "days_since_last_order", "_r", descending=True)
-    scored = rank_by_counts(scored, "dt", "orders_to_date", "_f")
-    scored = competition_rank(scored, "dt", "ltv_to_date", "_m", nulls_first=True, buckets=rank_buckets)
-
-    def score(rank: str):
-        return (F.lit(1) + F.expr(f"(5 * ({rank} - 1)) div _n")).cast(IntegerType())
-
-    scored = scored.withColumns({"R": score("_r"), "F": score("_f"), "M": score("_m")})
+    recency = -F.col("days_since_last_order")
+    worth = F.coalesce("ltv_to_date", F.lit(float("-inf")))
+    limits = cutoffs(measures, "dt", recency, "_r").join(cutoffs(measures, "dt", F.col("orders_to_date"), "_f"), "dt")
+    worths = narrowed(measures.select("dt", worth.alias("_worth")), "dt", "_worth")
+    limits = limits.join(cutoffs(worths, "dt", F.col("_worth"), "_m"), "dt")
+    scored = measures.join(F.broadcast(limits), "dt").withColumns(
+        {"R": score(recency, "_r"), "F": score(F.col("orders_to_date"), "_f"), "M": score(worth, "_m")}
+    )
     r, f, m = F.col("R"), F.col("F"), F.col("M")
     segment = (
         F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit(VIP))
@@ -90,9 +80,7 @@ def _finish(measures: DataFrame, rank_buckets: int = 1) -> DataFrame:
     ).select(*CUSTOMER_DAY_COLUMNS)
 
 
-def customer_day_for_dates(
-    fct: DataFrame, dates, rank_buckets: int = FEW_DATES_RANK_BUCKETS
-) -> DataFrame:
+def customer_day_for_dates(fct: DataFrame, dates) -> DataFrame:
     """Snapshot rows for each date in ``dates`` and every customer who ordered by then."""
     dates = sorted({d for d in dates})
     if not dates:
@@ -122,12 +110,10 @@ def customer_day_for_dates(
             "days_since_last_order"
         ),
     )
-    return _finish(measures, rank_buckets)
+    return _finish(measures)
 
 
-def customer_day_range(
-    fct: DataFrame, start=None, end=None, rank_buckets: int = 1
-) -> DataFrame:
+def customer_day_range(fct: DataFrame, start=None, end=None) -> DataFrame:
     """Snapshot rows for every day from ``start`` to ``end``, idle days included.
 
     ``end`` defaults to the latest order date of any fact row (guest orders
@@ -182,7 +168,7 @@ def customer_day_range(
     )
     if start is not None:
         measures = measures.where(F.col("dt") >= F.lit(start))
-    return _finish(measures, rank_buckets)
+    return _finish(measures)
 
 
 def default_snapshot_dates(latest: _dt.date, compare_days: int = 30):

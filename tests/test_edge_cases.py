@@ -1,11 +1,13 @@
 """One test per semantic rule: splitting, parsing, options, gaps, windows and severities."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from platewise.functions.ranking import competition_rank
+from platewise.functions import ranking
 from platewise.operators import churn, customers
 from platewise.operators.headers import MissingColumnsError
 from platewise.plans import incremental, jobs
@@ -151,16 +153,21 @@ def test_watchlist_cap_is_ordered_and_formatted(spark):
     assert (top[0]["spend_change_display"], top[0]["avg_gap_display"]) == ("-23.5%", "26.5")
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_bucketed_rank_equals_rank(spark, buckets):
-    values = [(d, v) for d in ("x", "y") for v in [None, 3.0, 1.0, 1.0, 2.0, 5.0, 5.0, 4.0, None, 0.5]]
-    df = spark.createDataFrame(values, "g string, v double")
-    ranked = competition_rank(df, "g", "v", "r", descending=False, nulls_first=True, buckets=buckets)
-    plain = competition_rank(df, "g", "v", "r", descending=False, nulls_first=True, buckets=1)
-    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    desc = competition_rank(df, "g", "v", "r", descending=True, nulls_first=False, buckets=buckets)
-    top = desc.where("g = 'x' and v = 5.0").select("r").distinct().collect()
-    assert [r[0] for r in top] == [1]
+@pytest.mark.parametrize("narrow", [False, True])
+def test_scores_by_cutoffs_equal_scores_by_rank(spark, narrow):
+    # Groups of made-up values: few and many rows, ties, missing values, all equal, a heavy tail.
+    rng = random.Random(2)
+    groups = {
+        "few": [None, 3.0, 1.0, 1.0, 2.0, 5.0, 5.0, 4.0, None, 0.5], "one": [7.0], "equal": [2.0] * 9, "missing": [None] * 4,
+        "tail": [rng.random() ** -3 for _ in range(9000)], "ties": [float(rng.randrange(7)) for _ in range(5003)], "near": [-1.5, 1.5, 1.5, 2.5, 3.0, 9.0],
+    }
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    df = df.withColumn("key", F.coalesce("v", F.lit(float("-inf")))).cache()
+    source = ranking.narrowed(df, "g", "key") if narrow else df
+    scored = df.join(ranking.cutoffs(source, "g", F.col("key"), "limits"), "g").select("g", "v", ranking.score(F.col("key"), "limits").alias("score"))
+    rank, rows = F.rank().over(Window.partitionBy("g").orderBy(F.asc_nulls_first("v"))), F.count(F.lit(1)).over(Window.partitionBy("g"))
+    ranked = df.withColumn("_rank", rank).withColumn("_rows", rows).select("g", "v", F.expr("1 + (5 * (_rank - 1)) div _rows").alias("score"))
+    assert sorted(map(tuple, scored.collect()), key=str) == sorted(map(tuple, ranked.collect()), key=str)
 
 
 def test_ever_loyal_never_null_and_repeat_rate_is_double(spark):
@@ -174,14 +181,3 @@ def test_ever_loyal_never_null_and_repeat_rate_is_double(spark):
     assert loyal == {None: False, "c1": False, "c2": False}
     rate = jobs.location_retention(spark, src).first()["repeat_customer_rate"]
     assert rate == pytest.approx(1 / 3) and isinstance(rate, float)
-
-
-def test_rank_by_counts_equals_rank(spark):
-    from platewise.functions.ranking import rank_by_counts
-
-    values = [(d, v) for d in ("x", "y") for v in [None, 3, 1, 1, 2, 5, 5, 4, None, 0]]
-    df = spark.createDataFrame(values, "g string, v int")
-    for desc, nulls_first in [(False, True), (True, False), (True, True)]:
-        got = rank_by_counts(df, "g", "v", "r", descending=desc, nulls_first=nulls_first)
-        want = competition_rank(df, "g", "v", "r", descending=desc, nulls_first=nulls_first)
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
