@@ -34,6 +34,7 @@ from platewise.sources.lake import checkpointed
 CUSTOMER_DAY_COLUMNS = [f.name for f in FCT_CUSTOMER_DAY.fields]
 
 # Segment and band labels, and the score bounds that assign them.
+LONGEST_TRAILING_DAYS = 90
 VIP, NEW, CHURN_RISK, REGULAR = "VIP", "New", "Churn Risk", "Regular"
 HIGH, MEDIUM, LOW = "High", "Medium", "Low"
 
@@ -113,15 +114,26 @@ def customer_day_for_dates(fct: DataFrame, dates) -> DataFrame:
     return _finish(measures)
 
 
+def _carried(daily: DataFrame, until: _dt.date) -> DataFrame:
+    """``daily`` with all order days of a customer up to ``until`` summed up on that date."""
+    day = F.greatest("order_date", F.lit(until))
+    return daily.groupBy("customer_id", day.alias("order_date")).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("last_order_date").alias("last_order_date")
+    )
+
+
 def customer_day_range(fct: DataFrame, start=None, end=None) -> DataFrame:
     """Snapshot rows for every day from ``start`` to ``end``, idle days included.
 
     ``end`` defaults to the latest order date of any fact row (guest orders
     included); ``start`` to the earliest. Each
-    customer appears from their first order day. History before ``start``
-    still feeds lifetime and trailing measures.
+    customer appears from their first order day. Of the history before ``start``, only
+    the days that trailing measures need are filled; older ones become one
+    row of totals for each customer.
     """
-    daily = daily_customer_orders(fct)
+    daily = daily_customer_orders(fct).withColumn("last_order_date", F.col("order_date"))
+    if start is not None:
+        daily = _carried(daily, start - _dt.timedelta(days=LONGEST_TRAILING_DAYS))
     if end is None:
         end = fct.agg(F.max("order_date")).first()[0]
     if end is None:
@@ -133,6 +145,7 @@ def customer_day_range(fct: DataFrame, start=None, end=None) -> DataFrame:
     filled = spans.select(
         "customer_id",
         "order_date",
+        "last_order_date",
         "orders",
         "revenue",
         F.explode(F.sequence(F.col("order_date"), F.col("_upto"))).alias("dt"),
@@ -141,7 +154,7 @@ def customer_day_range(fct: DataFrame, start=None, end=None) -> DataFrame:
     dense = filled.select(
         "customer_id",
         "dt",
-        F.col("order_date").alias("last_order_date"),
+        "last_order_date",
         F.when(on_day, F.col("orders")).otherwise(F.lit(0)).alias("orders"),
         F.when(on_day, F.col("revenue")).alias("revenue"),
     )
@@ -160,8 +173,8 @@ def customer_day_range(fct: DataFrame, start=None, end=None) -> DataFrame:
         F.coalesce(F.sum("revenue").over(trailing(30)).cast(DoubleType()), F.lit(0.0)).alias(
             "revenue_30d"
         ),
-        F.sum("orders").over(trailing(90)).cast(IntegerType()).alias("orders_90d"),
-        F.coalesce(F.sum("revenue").over(trailing(90)).cast(DoubleType()), F.lit(0.0)).alias(
+        F.sum("orders").over(trailing(LONGEST_TRAILING_DAYS)).cast(IntegerType()).alias("orders_90d"),
+        F.coalesce(F.sum("revenue").over(trailing(LONGEST_TRAILING_DAYS)).cast(DoubleType()), F.lit(0.0)).alias(
             "revenue_90d"
         ),
         F.datediff("dt", "last_order_date").cast(IntegerType()).alias("days_since_last_order"),
