@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -57,6 +58,7 @@ HEADER_CHECK_COLUMNS = [
 
 # A line counts toward its day only if it arrives at most this many days after it.
 LATENESS_DAYS = 7
+DAILY_GROSS_SCHEMA = "restaurant_id string, order_date date, lines bigint, orders bigint, gross double"
 
 
 def _dates(batch: DataFrame) -> list:
@@ -134,27 +136,30 @@ def stream_quarantine_bad_rows(
 ) -> DataFrame:
     """Quarantine malformed raw lines as files land; returns the quarantine table.
 
-    Rows are flagged against the headers of the files landed for their
-    ingest date. Each micro-batch writes its own (ingest date, batch id)
-    partitions, so a replayed batch replaces its earlier output exactly.
+    Rows are flagged by the headers of all files of their ingest date, so a date is judged
+    as a whole whenever more of its rows or headers land. Each time its partition is
+    replaced, so nothing is lost or doubled when a micro-batch runs again.
     """
     path = f"{root}/quarantine_order_items"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         dates = _dates(batch)
         if not dates:
             return
-        flagged = item_row_flags(batch, _landed_check(spark, manifest_landing, dates))
+        landed = spark.read.schema(ITEM_ROWS_SCHEMA).parquet(item_landing).where(F.col("ingest_dt").isin(dates))
+        flagged = item_row_flags(landed, _landed_check(spark, manifest_landing, dates))
         bad = flagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
-        write_partitions(
-            bad.withColumn("batch_id", F.lit(batch_id)), path, by=("ingest_dt", "batch_id"), dynamic=True
-        )
+        # A row without reasons for each date replaces its partition even if no bad rows are left.
+        judged = spark.createDataFrame([(d,) for d in dates], "ingest_dt date")
+        write_partitions(bad.unionByName(judged, allowMissingColumns=True), path, by=("ingest_dt",), dynamic=True)
 
     rows = landing_stream(spark, item_landing, ITEM_ROWS_SCHEMA, files_per_trigger)
-    run_to_end(rows, f"{root}/_checkpoints/quarantine", handle, "stream_quarantine_bad_rows")
+    run_to_end(rows, f"{root}/_checkpoints/quarantine", judge, "stream_quarantine_bad_rows")
+    headers = landing_stream(spark, manifest_landing, FEED_FILES_SCHEMA, files_per_trigger)
+    run_to_end(headers, f"{root}/_checkpoints/quarantine_headers", judge, "stream_quarantine_headers")
     if not table_exists(spark, path):
         return spark.createDataFrame([], _quarantine_schema())
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(_quarantine_schema()).parquet(path).where("reasons is not null").select(*QUARANTINE_COLUMNS)
 
 
 def _quarantine_schema() -> StructType:
@@ -184,10 +189,9 @@ def stream_daily_location_gross(
 
     A line counts only if it arrives at most ``lateness_days`` after its order
     date. Each micro-batch stages its counted lines, pre-aggregated per
-    (location, day, order), under its own batch id; then every day that the
-    batch's ingest dates closed (no later line can count for it) is emitted
-    to the result table, once and for good. Returns the final result: closed
-    days as emitted plus the days still open at the end of the input.
+    (location, day, order), under its own batch id; then every day for which no
+    later line can count is emitted to the result table, unless it was before.
+    Returns the closed days as emitted, and the days still open at the end of the input.
     """
     staging, closed_path = f"{root}/staging", f"{root}/daily_location_gross"
 
@@ -206,19 +210,22 @@ def stream_daily_location_gross(
             F.sum(line_amount("item_price", "item_quantity")).alias("gross"),
         )
         write_partitions(partial.withColumn("batch_id", F.lit(batch_id)), staging, by=("batch_id",))
-        newly_closed = (
-            (F.col("order_date") > F.lit(dates[0] - _dt.timedelta(days=lateness_days + 1)))
-            & (F.col("order_date") <= F.lit(dates[-1] - _dt.timedelta(days=lateness_days + 1)))
-        )
-        done = _gross_per_day(spark.read.parquet(staging).where(newly_closed))
-        write_partitions(done, closed_path, by=("order_date",), dynamic=True)
+        closing = F.col("order_date") < F.lit(dates[-1] - _dt.timedelta(days=lateness_days))
+        write_partitions(_gross_per_day(still_open().where(closing)), closed_path, by=("order_date",), dynamic=True)
+
+    def closed() -> DataFrame:
+        try:
+            return spark.read.schema(DAILY_GROSS_SCHEMA).parquet(closed_path)
+        except AnalysisException:
+            return spark.createDataFrame([], DAILY_GROSS_SCHEMA)
+
+    def still_open() -> DataFrame:
+        """Staged lines of days that were not emitted yet."""
+        return spark.read.parquet(staging).join(closed().select("order_date").distinct(), "order_date", "left_anti")
 
     rows = landing_stream(spark, item_landing, ITEM_ROWS_SCHEMA, files_per_trigger)
     run_to_end(rows, f"{root}/_checkpoints/daily_location_gross", handle, "stream_daily_location_gross")
+    columns = ["restaurant_id", "order_date", "lines", "orders", "gross"]
     if not table_exists(spark, staging):
-        return spark.createDataFrame(
-            [], "restaurant_id string, order_date date, lines bigint, orders bigint, gross double"
-        )
-    return _gross_per_day(spark.read.parquet(staging)).select(
-        "restaurant_id", "order_date", "lines", "orders", "gross"
-    )
+        return spark.createDataFrame([], DAILY_GROSS_SCHEMA)
+    return closed().select(*columns).union(_gross_per_day(still_open()).select(*columns))

@@ -1,0 +1,67 @@
+"""Streams that take one ingest date a micro-batch, stop and go on. All rows are made up."""
+
+import datetime as dt
+import os
+import time
+
+from pyspark.sql import functions as F
+
+from platewise.plans import jobs
+from platewise.streaming import jobs as streaming
+from tests.compare import assert_same_rows, spark_rows
+from tests.rawdata import RawFolder
+
+D = dt.date
+ITEMS = "order_id,lineitem_id,restaurant_id,user_id,creation_time_utc,item_price,item_quantity,is_loyalty_member\n"
+
+
+def line(order, day, price="2.5"):
+    return f"{order},l1,r1,c1,{day.isoformat()}T10:00:00.000Z,{price},2,true\n"
+
+
+def land(table, path, dates):
+    """Land these ingest dates as one file each, in date order."""
+    table.where(F.col("ingest_dt").isin(dates)).repartition("ingest_dt").write.mode("append").partitionBy("ingest_dt").parquet(path)
+    for i, day in enumerate(sorted(dates)):
+        folder = f"{path}/ingest_dt={day.isoformat()}"
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (time.time() - 5000 + i, time.time() - 5000 + i))
+
+
+def test_each_day_is_closed_once(spark, tmp_path):
+    days = [D(2023, 3, 1) + dt.timedelta(n) for n in range(12)]
+    raw = RawFolder()
+    for i, day in enumerate(days):
+        late = line("late", days[0], "1.0") if i in (7, 8) else ""
+        raw.deliver("order_items", day, ITEMS + line(f"o{i}", day) + late)
+    tables = jobs.OrderTables(spark, raw.write())
+    items, manifest, root = (str(tmp_path / name) for name in ("items", "manifest", "out"))
+    land(tables.feed_files, manifest, days)
+    for part in (days[:9], days[9:]):
+        land(tables.item_rows, items, part)
+        got = streaming.stream_daily_location_gross(spark, items, manifest, root)
+        closed = sorted(name for name in os.listdir(f"{root}/daily_location_gross") if name.startswith("order_date="))
+        assert closed == [f"order_date={d.isoformat()}" for d in days if (part[-1] - d).days > 7]
+    # The late line counts seven days after its order, and no longer after eight.
+    expected = [("r1", d, 2 if d == days[0] else 1, 2 if d == days[0] else 1, 7.0 if d == days[0] else 5.0) for d in days]
+    assert_same_rows(spark_rows(got), (got.columns, expected))
+
+
+def test_late_header_rejects_rows_already_judged(spark, tmp_path):
+    day, other = D(2023, 3, 1), D(2023, 3, 2)
+    raw = RawFolder()
+    raw.deliver("order_items", day, ITEMS + line("good", day) + line("bad", day, "x"), "a.csv")
+    raw.deliver("order_items", day, "order_id,lineitem_id\nshort,l1\n", "b.csv")
+    raw.deliver("order_items", other, ITEMS + line("fine", other))
+    source = raw.write()
+    tables = jobs.OrderTables(spark, source)
+    items, manifest, root = (str(tmp_path / name) for name in ("items", "manifest", "out"))
+    land(tables.item_rows, items, [day, other])
+    land(tables.feed_files.where("file_path NOT LIKE '%b.csv'"), manifest, [day])
+    first = streaming.stream_quarantine_bad_rows(spark, items, manifest, root)
+    assert "good" not in [r["order_id"] for r in first.collect()]
+    land(tables.feed_files.where("file_path LIKE '%b.csv'"), manifest, [day])
+    land(tables.feed_files, manifest, [other])
+    for _ in range(2):
+        got = streaming.stream_quarantine_bad_rows(spark, items, manifest, root)
+        assert_same_rows(spark_rows(got), spark_rows(jobs.quarantine_bad_item_rows(spark, source)))
