@@ -142,21 +142,35 @@ def stream_quarantine_bad_rows(
     """
     path = f"{root}/quarantine_order_items"
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        dates = _dates(batch)
+    def headers_landed(dates: list) -> DataFrame:
+        headers = spark.read.schema(FEED_FILES_SCHEMA).parquet(manifest_landing).where(F.col("ingest_dt").isin(dates))
+        return headers.groupBy("ingest_dt").agg(F.count(F.lit(1)).cast("string").alias("file_path"))
+
+    def judge_rows(batch: DataFrame, batch_id: int) -> None:
+        judge(_dates(batch))
+
+    def judge_again(batch: DataFrame, batch_id: int) -> None:
+        """Judge dates that had fewer headers when they were judged."""
+        if table_exists(spark, path):
+            then = spark.read.schema(_quarantine_schema()).parquet(path).where("reasons is null").select("ingest_dt", F.col("file_path").alias("_then"))
+            changed = headers_landed(_dates(batch)).join(then, "ingest_dt").where("NOT (file_path <=> _then)")
+            judge(_dates(changed))
+
+    def judge(dates: list) -> None:
         if not dates:
             return
+        # A row without reasons for each date holds its number of headers, and replaces its
+        # partition even if no bad rows are left. Headers that land from here on are judged again.
+        judged = spark.createDataFrame([(d,) for d in dates], "ingest_dt date").join(headers_landed(dates), "ingest_dt", "left")
         landed = spark.read.schema(ITEM_ROWS_SCHEMA).parquet(item_landing).where(F.col("ingest_dt").isin(dates))
         flagged = item_row_flags(landed, _landed_check(spark, manifest_landing, dates))
         bad = flagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
-        # A row without reasons for each date replaces its partition even if no bad rows are left.
-        judged = spark.createDataFrame([(d,) for d in dates], "ingest_dt date")
         write_partitions(bad.unionByName(judged, allowMissingColumns=True), path, by=("ingest_dt",), dynamic=True)
 
     rows = landing_stream(spark, item_landing, ITEM_ROWS_SCHEMA, files_per_trigger)
-    run_to_end(rows, f"{root}/_checkpoints/quarantine", judge, "stream_quarantine_bad_rows")
+    run_to_end(rows, f"{root}/_checkpoints/quarantine", judge_rows, "stream_quarantine_bad_rows")
     headers = landing_stream(spark, manifest_landing, FEED_FILES_SCHEMA, files_per_trigger)
-    run_to_end(headers, f"{root}/_checkpoints/quarantine_headers", judge, "stream_quarantine_headers")
+    run_to_end(headers, f"{root}/_checkpoints/quarantine_headers", judge_again, "stream_quarantine_headers")
     if not table_exists(spark, path):
         return spark.createDataFrame([], _quarantine_schema())
     return spark.read.schema(_quarantine_schema()).parquet(path).where("reasons is not null").select(*QUARANTINE_COLUMNS)
