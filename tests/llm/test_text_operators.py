@@ -3,10 +3,12 @@
 import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platewise.llm import fingerprints, language_model, mixing, near_texts, near_vectors, pieces, secrets, sharding, toxicity, url_filter
@@ -261,6 +263,30 @@ def test_language_model_prefers_seen_order(spark, none):
     assert got[50]["score"] > got[51]["score"] and got[52]["n_tokens"] == 1 and got[50]["train_tokens"] == 300
 
 
+def test_language_model_equals_a_plain_one(spark, none):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"W{int(w)}" for w in rng.zipf(1.4, rng.integers(0, 60)) % 40) for _ in range(300)]
+    rows = [(i, t, i % 5 == 0) for i, t in enumerate(texts)] + [(300, texts[7], False), (301, None, None), (302, "new words", True), (302, "W1", True)]
+    tokens = [[*(t or "").lower().split(), None] for _, t, _ in rows]
+    train = [t for t, r in zip(tokens, rows) if not r[2]]
+    words = Counter(w for t in train for w in t)
+    pairs = Counter(p for t in train for p in zip(["", *t], t))
+    normaliser, m = sum(words.values()) + 0.1 * (len(words) + 1), language_model.CONTEXT_WEIGHT
+    base, score = Counter(), Counter()
+    for (i, _, _), text in zip(rows, tokens):
+        for v, w in zip(["", *text], text):
+            share = (words[w] + 0.1) / normaliser
+            base[i] += math.log10(share)
+            score[i] += math.log10((pairs[v, w] + m * share) / ((words[v] if v else len(train)) + m))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    got = language_model.score_texts(docs, tokens_per_shard=100).collect()
+    assert len(got) == len(base)
+    for r in got:
+        assert r["base_score"] == pytest.approx(base[r["doc_id"]])
+        assert r["score"] == pytest.approx(score[r["doc_id"]], abs=0.01 * r["n_tokens"])
+    assert language_model.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
+
+
 def test_trie_finds_every_pair():
     rng = np.random.default_rng(5)
     values = np.unique(rng.integers(0, 1 << 40, 5000, dtype=np.uint64))
