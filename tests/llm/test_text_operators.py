@@ -203,11 +203,16 @@ def test_vectors_against_all_pairs(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_different_vectors_under_one_id_keep_their_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (3, [1.0, 0.0]), (4, [0.01, 1.0])]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 1, 1), (1, 1, 1), (3, 1, 1), (4, 1, 1)]
+
+
 def test_vectors_with_rare_links_are_all_linked(spark, monkeypatch):
     """Small clusters part many of the few pairs, so that only a comparison of all vectors finds them."""
     monkeypatch.setattr(near_vectors, "SHARD_ROWS", 4)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 500)
-    monkeypatch.setattr(near_vectors, "COMPARE_ROWS", 0)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1600, 24))
     x[:30] = x[30:60] + 0.42 * rng.normal(size=(30, 24))
