@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.hashing import BYTE_VALUES, CASELESS_BYTE_VALUES, range_hashes, text_blocks, word_ranges
+from platewise.llm.hashing import BYTE_VALUES, CASELESS_BYTE_VALUES, mix64, range_hashes, text_blocks, word_ranges
 from platewise.sources.lake import checkpointed
 
 MAX_WORDS = 5
@@ -63,7 +63,8 @@ class Words:
         lang_data = lang_bytes.buffers()[2]
         lang_data = np.frombuffer(lang_data, np.uint8) if lang_data is not None and lang_data.size else np.zeros(0, np.uint8)
         lang_keys = range_hashes(lang_data, lang_ends[:-1], lang_ends[1:], BYTE_VALUES)
-        self.keys = range_hashes(data, self.starts, self.ends, CASELESS_BYTE_VALUES) ^ lang_keys[self.rows]
+        # The language is scrambled once more, as a word may be spelled like its own language or another one.
+        self.keys = range_hashes(data, self.starts, self.ends, CASELESS_BYTE_VALUES) ^ mix64(~lang_keys)[self.rows]
         marks = np.concatenate([[0], np.cumsum(_ENDS_PIECE[data], dtype=np.int32)])
         self.linked = (texts[1:] == texts[:-1]) & (marks[self.starts[1:]] == marks[self.ends[:-1]])
 

@@ -52,6 +52,13 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, min_count, top, trie_si
     assert sorted(tuple(r) for r in got.collect()) == plain_phrases(rows, min_count, top)
 
 
+def test_words_spelled_like_languages(spark):
+    rows = [("esto es en casa es en casa", "es"), ("en es suite en es suite", "en"), ("und es und so", None), ("a b a b", "")] * 6
+    got = phrases.mine_phrases(spark.createDataFrame(rows, "text string, lang string"), 5)
+    expected = [row for row in plain_phrases([(t, "-" if lang == "" else lang) for t, lang in rows], 5, 2000)]
+    assert sorted(("-" if r["lang"] == "" else r["lang"], *r[1:]) for r in got.collect()) == expected
+
+
 def test_empty_tables_and_rare_words_give_no_phrases(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert phrases.mine_phrases(docs).collect() == []
