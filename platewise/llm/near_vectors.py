@@ -16,14 +16,14 @@ SAMPLE_ROWS = 20_000
 SHARD_ROWS = 1_500
 AUDIT_LINKED = 200
 AUDIT_ROWS, AUDIT_ROWS_AT_ONCE = 1_000, 8_000
-#: Up to so many vectors, comparing all costs less than building and searching graphs, and misses nothing.
-COMPARE_ROWS = 200_000
 BLOCK_ROWS = 12_000
 RECALL = 0.9
 #: Clusters a vector joins and width of the beam, from the first search to the last.
 SEARCHES = ((2, 32), (4, 64), (8, 128))
 DEGREE, NEAREST, FAR, SPREAD = 24, 64, 32, 1.2
+FIRST_STEPS = 4
 _SLACK = 0.05
+_AT_ONCE = 256
 
 
 def _centres(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -39,61 +39,80 @@ def _centres(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def robust_prune(own: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, degree: int = DEGREE) -> np.ndarray:
-    """Keep the nearest candidate, drop those much nearer to it than to the point, and repeat."""
-    points = vectors[candidates]
-    distance = 1 - points @ own
-    order = np.argsort(distance, kind="stable")
-    candidates, points, distance = candidates[order], points[order], distance[order]
-    between = 1 - points @ points.T
-    alive, kept = np.ones(len(candidates), bool), []
-    for i in range(len(candidates)):
-        if alive[i]:
-            kept.append(i)
-            if len(kept) == degree:
+def robust_prune(distance: np.ndarray, between: np.ndarray, degree: int = DEGREE) -> np.ndarray:
+    """Which candidates stay: of each point's, keep the nearest, drop those much nearer to it than to the point, and repeat.
+
+    Row i of ``distance`` holds the rising distances of point i to its candidates, ``between[i]``
+    those among the candidates. Infinitely far ones are dropped.
+    """
+    alive, kept = np.isfinite(distance), np.zeros(distance.shape, bool)
+    for i in range(distance.shape[1]):
+        kept[:, i] = alive[:, i] & (kept.sum(1) < degree)
+        alive &= ~kept[:, i, None] | (SPREAD * between[:, i] > distance)
+    return kept
+
+
+def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges of a graph: pruned neighbours of every vector, from its nearest ones and some far ones, with links both ways."""
+    n, rng = len(vectors), np.random.default_rng(len(vectors))
+    vectors = vectors.astype(np.float32)
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    nearest = min(NEAREST, n - 1)
+    for own in np.split(np.arange(n), range(_AT_ONCE, n, _AT_ONCE)) if nearest else []:
+        distance = 1 - vectors[own] @ vectors.T
+        distance[np.arange(len(own)), own] = np.inf
+        candidates = np.hstack([np.argpartition(distance, nearest - 1, axis=1)[:, :nearest], rng.integers(0, n, (len(own), FAR))])
+        distance = np.take_along_axis(distance, candidates, 1)
+        order = np.argsort(distance, axis=1, kind="stable")
+        candidates, distance = np.take_along_axis(candidates, order, 1), np.take_along_axis(distance, order, 1)
+        points = vectors[candidates]
+        rows, columns = np.nonzero(robust_prune(distance, 1 - points @ points.transpose(0, 2, 1)))
+        starts.append(own[rows])
+        ends.append(candidates[rows, columns])
+    start, end = np.concatenate(starts), np.concatenate(ends)
+    order = np.argsort(end, kind="stable")
+    place = np.arange(len(end)) - np.searchsorted(end[order], end[order])
+    back = order[place < 2 * DEGREE]
+    edges = np.unique(np.concatenate([start * n + end, end[back] * n + start[back]]))
+    return edges // n, edges % n
+
+
+def range_search(vectors: np.ndarray, graph: np.ndarray, cosine: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector and another within the range, at most ``width`` for each.
+
+    Each vector starts from its own place in the graph and opens the nearest place not yet
+    opened: the first ``FIRST_STEPS`` in any case, more only while they are about in range.
+    Row i of ``graph`` holds the neighbours of i, filled up with i.
+    """
+    rough, found = vectors.astype(np.float32), []
+    for own in np.split(np.arange(len(vectors)), range(_AT_ONCE, len(vectors), _AT_ONCE)):
+        seen = np.zeros((len(own), len(vectors)), bool)
+        beam, near = np.repeat(own[:, None], width, axis=1), np.full((len(own), width), -np.inf, np.float32)
+        opened = np.zeros((len(own), width), bool)
+        near[:, 0], seen[np.arange(len(own)), own] = 1, True
+        active = np.arange(len(own))
+        for step in range(width):
+            left = np.where(opened[active], -np.inf, near[active])
+            at = left.argmax(1)
+            goes_on = left[np.arange(len(at)), at] >= (cosine - _SLACK if step >= FIRST_STEPS else -2)
+            active, at = active[goes_on], at[goes_on]
+            if not len(active):
                 break
-            alive &= SPREAD * between[i] > distance
-    return candidates[kept]
-
-
-def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
-    """Pruned neighbours of every vector, from its nearest ones and some far ones, with links both ways."""
-    n, rng = len(vectors), np.random.default_rng(n_seed := len(vectors))
-    near: list[np.ndarray] = []
-    for start in range(0, n, 512):
-        closeness = vectors[start : start + 512] @ vectors.T
-        closeness[np.arange(len(closeness)), np.arange(start, start + len(closeness))] = -2
-        near += list(np.argpartition(-closeness, min(NEAREST, n - 1), axis=1)[:, :NEAREST]) if n > 1 else [np.zeros(0, int)]
-    graph = []
-    for i in range(n):
-        candidates = np.union1d(near[i], rng.integers(0, n, FAR))
-        graph.append(robust_prune(vectors[i], candidates[candidates != i], vectors))
-    back: list[list[int]] = [[] for _ in range(n)]
-    for i, ends in enumerate(graph):
-        for j in ends:
-            back[j].append(i)
-    return [np.union1d(g, b[: 2 * DEGREE]).astype(np.int64) if b else g for g, b in zip(graph, back)]
-
-
-def range_search(query: np.ndarray, vectors: np.ndarray, graph: list[np.ndarray], medoid: int, cosine: float, width: int) -> np.ndarray:
-    """Vectors within the range: greedy search from the medoid, then growth from all vectors found inside."""
-    seen = np.zeros(len(vectors), bool)
-    seen[medoid] = True
-    beam, near = np.array([medoid]), vectors[[medoid]] @ query
-    opened: set[int] = set()
-    while True:
-        i = next((int(b) for b in beam if int(b) not in opened), None)
-        if i is None:
-            break
-        opened.add(i)
-        new = graph[i][~seen[graph[i]]]
-        if len(new):
-            seen[new] = True
-            beam, near = np.concatenate((beam, new)), np.concatenate((near, vectors[new] @ query))
-            order = np.argsort(-near, kind="stable")
-            order = order[: max(width, int((near >= cosine - _SLACK).sum()))]
-            beam, near = beam[order], near[order]
-    return beam[near >= cosine]
+            opened[active, at] = True
+            ends = graph[beam[active, at]]
+            new = ~seen[active[:, None], ends]
+            seen[active[:, None], ends] = True
+            closeness = np.where(new, (rough[ends] @ rough[own[active], :, None])[:, :, 0], -np.inf)
+            closeness = np.hstack([near[active], closeness])
+            top = np.argpartition(-closeness, width - 1, axis=1)[:, :width]
+            near[active] = np.take_along_axis(closeness, top, 1)
+            beam[active] = np.take_along_axis(np.hstack([beam[active], ends]), top, 1)
+            opened[active] = np.take_along_axis(np.hstack([opened[active], np.zeros(ends.shape, bool)]), top, 1)
+        rows, columns = np.nonzero(near >= cosine - _SLACK)
+        a, b = own[rows], beam[rows, columns]
+        linked = (a != b) & ((vectors[a] * vectors[b]).sum(1) >= cosine)
+        found.append((a[linked], b[linked]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def _local_groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -114,17 +133,34 @@ def _unpack(column) -> np.ndarray:
 
 
 def _by_shard(batches):
-    """Rows of a partition as one table for each shard in it."""
+    """Rows of a partition as one table for each shard in it, in the order of their ids."""
     batches = [b for b in batches if b.num_rows]
     if batches:
-        table = pa.Table.from_batches(batches).combine_chunks()
+        table = pa.Table.from_batches(batches)
         shards = np.asarray(table.column("shard"))
-        for shard in np.unique(shards):
-            yield int(shard), table.filter(pa.array(shards == shard)).combine_chunks()
-
-
-def _link(points: DataFrame, total: int, cosine: float, overlap: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """Number of vectors linked to each point, and links that connect its group."""
+        order = np.lexsort((np.asarray(table.column("id")), shards))
+        table, shards = table.take(pa.array(order)).combine_chunks(), shards[order]
+        edges = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1], [True]]))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield table.slice(start, end - start)
+
+
+def _padded(ids: np.ndarray, near: pa.ChunkedArray) -> np.ndarray:
+    """A graph as one row of places for each id, from lists of ids; ids that are not here are left out."""
+    lists = near.combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    ends, starts = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+    at = np.minimum(np.searchsorted(ids, ends), len(ids) - 1)
+    here = ids[at] == ends
+    at, starts = at[here], starts[here]
+    place = np.arange(len(at)) - np.searchsorted(starts, starts)
+    graph = np.repeat(np.arange(len(ids))[:, None], place.max(initial=0) + 1, axis=1)
+    graph[starts, place] = at
+    return graph
+
+
+def _link(points: DataFrame, total: int, cosine: float, overlap: int, width: int) -> DataFrame:
+    """``id`` and ``root``: links that connect each group of near vectors, found in the graphs of clusters."""
     sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("unit").toArrow().column("unit")
     centres = _centres(_unpack(sample), max(1, -(-total // SHARD_ROWS)))
     overlap = min(overlap, len(centres))
@@ -133,45 +169,30 @@ def _link(points: DataFrame, total: int, cosine: float, overlap: int, width: int
         for batch in batches:
             if batch.num_rows:
                 closeness = _unpack(batch.column("unit")) @ centres.T
-                nearest = np.sort(np.argpartition(-closeness, overlap - 1, axis=1)[:, :overlap], axis=1)
+                nearest = np.argpartition(-closeness, overlap - 1, axis=1)[:, :overlap]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32()))], [*batch.schema.names, "shards"])
 
     def build(batches):
-        for _, table in _by_shard(batches):
+        for table in _by_shard(batches):
             ids = np.asarray(table.column("id"))
-            graph = build_graph(_unpack(table.column("unit")))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([ids[g] for g in graph], pa.list_(pa.int64()))], ["id", "near"])
+            starts, ends = build_graph(_unpack(table.column("unit")))
+            offsets = np.searchsorted(starts, np.arange(len(ids) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[ends]))], ["id", "near"])
 
     def search(batches):
-        for shard, table in _by_shard(batches):
-            order = np.argsort(np.asarray(table.column("id")))
-            table = table.take(pa.array(order))
-            ids, vectors, copies = np.asarray(table.column("id")), _unpack(table.column("unit")), np.asarray(table.column("copies"))
-            graph = []
-            for near in table.column("near"):
-                near = np.asarray(near.values)
-                at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-                graph.append(at[ids[at] == near])
-            homes = np.array(table.column("shards").to_pylist())
-            medoid = int(np.argmax(vectors @ vectors.mean(0)))
-            counts, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for i in range(len(ids)):
-                found = range_search(vectors[i], vectors, graph, medoid, cosine, width)
-                found = found[(found != i) & ((vectors[found] * vectors[i]).sum(1) >= cosine)]
-                if len(found):
-                    common = (homes[found][:, :, None] == homes[i]).any(2)
-                    first = np.where(common, homes[found], np.iinfo(np.int32).max).min(1)
-                    counts[i] = copies[found[first == shard]].sum()
-                    group = _merge(group, i, found)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(ids[_flatten(group)])], ["id", "links", "root"])
-
-    placed = checkpointed(points.mapInArrow(assign, "id long, copies long, unit binary, shards array<int>"))
-    members = placed.select("*", F.explode("shards").alias("shard"))
-    near = members.select("shard", "id", "unit").repartition(len(centres), "shard").mapInArrow(build, "id long, near array<long>")
-    near = checkpointed(near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    found = members.join(near, "id").repartition(len(centres), "shard").mapInArrow(search, "id long, links long, root long")
-    found = checkpointed(found)
-    return found.groupBy("id").agg(F.sum("links").alias("links")), found.select("id", "root").where("id != root")
+        for table in _by_shard(batches):
+            ids = np.asarray(table.column("id"))
+            a, b = range_search(_unpack(table.column("unit")), _padded(ids, table.column("near")), cosine, width)
+            group = _local_groups(len(ids), a, b)
+            linked = np.flatnonzero(group != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[group[linked]])], ["id", "root"])
+
+    placed = checkpointed(points.select("id", "unit").mapInArrow(assign, "id long, unit binary, shards array<int>"))
+    members = placed.select("id", "unit", F.explode("shards").alias("shard"))
+    near = members.repartitionById(len(centres), F.col("shard")).mapInArrow(build, "id long, near array<long>")
+    near = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    found = placed.join(near, "id").select("id", "unit", "near", F.explode("shards").alias("shard"))
+    return checkpointed(found.repartitionById(len(centres), F.col("shard")).mapInArrow(search, "id long, root long"))
 
 
 def _merge(group: np.ndarray, i: int, found: np.ndarray) -> np.ndarray:
@@ -194,18 +215,20 @@ def _flatten(group: np.ndarray) -> np.ndarray:
     return group
 
 
-def _link_all(points: DataFrame, total: int, cosine: float) -> tuple[DataFrame, DataFrame]:
-    """What ``_link`` returns, from comparing every block of vectors with every other."""
-    blocks = -(-total // BLOCK_ROWS)
-    block = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(blocks)).cast("int")
-    members = points.select("*", block.alias("block")).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+def _in_block_pairs(points: DataFrame) -> DataFrame:
+    """Each point of a ``group`` of so many ``blocks`` once for each pair of blocks that its own is in, the pair numbered by ``pair``."""
+    block = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
+    members = points.select("*", block.alias("block")).select("*", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))).alias("other"))
     low, high = F.least("block", "other"), F.greatest("block", "other")
-    pair = (high.cast("long") * (high + 1) / 2 + low).cast("int")
-    members = members.select("id", "copies", "unit", "block", pair.alias("shard"))
+    return members.select("id", "copies", "unit", "block", "group", (high.cast("long") * (high + 1) / 2 + low).cast("int").alias("pair"))
+
+
+def _compare(cosine: float, connect: bool):
+    """Compare the blocks of each shard: links of every point and, to ``connect`` groups, one point that it is linked to."""
 
     def compare(batches):
-        for _, table in _by_shard(batches):
-            table = table.take(pa.array(np.argsort(np.asarray(table.column("id")))))
+        answers = [(np.zeros(0, np.int64),) * 3]
+        for table in _by_shard(batches):
             ids, copies, home = (np.asarray(table.column(c)) for c in ("id", "copies", "block"))
             vectors = _unpack(table.column("unit"))
             first = home == home.min()
@@ -219,15 +242,35 @@ def _link_all(points: DataFrame, total: int, cosine: float) -> tuple[DataFrame,
                 counts[part] += near @ copies[columns]
                 if not alone:
                     counts[columns] += copies[part] @ near
-                for k in np.flatnonzero(near.any(1)):
+                for k in np.flatnonzero(near.any(1)) if connect else []:
                     group = _merge(group, int(part[k]), columns[near[k]])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(ids[_flatten(group)])], ["id", "links", "root"])
+            answers.append((ids, counts, ids[_flatten(group)]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*answers)], ["id", "links", "root"])
+
+    return compare
 
-    pairs = blocks * (blocks + 1) // 2
-    found = checkpointed(members.repartitionById(pairs, F.col("shard")).mapInArrow(compare, "id long, links long, root long"))
+
+def _link_all(points: DataFrame, total: int, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Number of vectors linked to each point, and links that connect its group, from comparing every block of vectors with every other."""
+    blocks = -(-total // BLOCK_ROWS)
+    members = _in_block_pairs(points.select("id", "copies", "unit", F.lit(0).alias("group"), F.lit(blocks).alias("blocks")))
+    members = members.withColumnRenamed("pair", "shard").repartitionById(blocks * (blocks + 1) // 2, F.col("shard"))
+    found = checkpointed(members.mapInArrow(_compare(cosine, connect=True), "id long, links long, root long"))
     return found.groupBy("id").agg(F.sum("links").alias("links")), found.select("id", "root").where("id != root")
 
 
+def _count_links(points: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
+    """Number of vectors linked to each point that has a ``component``, from comparing the points of each component.
+
+    Large components are compared in pairs of blocks.
+    """
+    large = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    members = groups.join(F.broadcast(large), "component", "left").select("id", F.col("component").alias("group"), F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    members = _in_block_pairs(points.select("id", "copies", "unit").join(members, "id")).withColumn("shard", F.xxhash64("group", "pair"))
+    found = members.repartition("shard").mapInArrow(_compare(cosine, connect=False), "id long, links long, root long")
+    return checkpointed(found.groupBy("id").agg(F.sum("links").alias("links")))
+
+
 def _linked_sample(points: DataFrame, total: int, cosine: float) -> DataFrame:
     """``id`` and ``true`` number of links of random vectors that have some, by comparison with every vector.
 
@@ -282,10 +325,13 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     component_id (smallest id reachable by links), kept (whether that is its own id) and
     recall (share of true links found, measured on a sample of vectors that have some). Vectors that are null,
     zero, or hold null or non-finite components link with nothing. Equal vectors are
-    linked as one point. Up to ``COMPARE_ROWS`` points are all compared. Of more, each
-    joins the graphs of its nearest clusters; cluster centres come from a sample of
-    ``SAMPLE_ROWS``. While recall is below 0.9, the search runs again with more overlap
-    and a wider beam; if the last one stays below, all points are compared.
+    linked as one point.
+
+    Each vector joins the graphs of its nearest clusters; cluster centres come from a
+    sample of ``SAMPLE_ROWS``. Searches of these graphs find links that connect groups. Then
+    the vectors of each group are compared, so that all links in it count. While recall is below
+    0.9, the search runs again with more overlap and a wider beam; if the last one stays
+    below, all points are compared.
     """
 
     def unit(batches):
@@ -300,23 +346,25 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     columns = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     rows = checkpointed(columns.mapInArrow(unit, "vec_id long, unit binary"))
-    points = rows.where("unit is not null and vec_id is not null").groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    points = checkpointed(points.groupBy("id").agg(F.first("copies").alias("copies"), F.min("unit").alias("unit")).select("id", "copies", "unit"))
+    points = rows.where("unit is not null and vec_id is not null").groupBy("unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    points = checkpointed(points.select(F.xxhash64("unit").alias("id"), "first", "copies", "unit"))
     total, recall = points.count(), 1.0
-    counts, links = points.select("id", F.lit(0).cast("long").alias("links")), points.select("id", "id")
+    counts, groups = points.select("id", F.lit(0).cast("long").alias("links")), points.select("id", F.col("id").alias("component"))
     if total:
-        searches = SEARCHES if total > COMPARE_ROWS else ()
-        sample = _linked_sample(points, total, cosine) if searches else None
-        for overlap, width in searches:
-            counts, links = _link(points, total, cosine, overlap, width)
+        sample = _linked_sample(points, total, cosine)
+        for overlap, width in SEARCHES:
+            groups = components(_link(points, total, cosine, overlap, width))
+            counts = _count_links(points, groups, cosine)
             recall = _recall(sample, counts)
             if recall >= RECALL:
                 break
         else:
             (counts, links), recall = _link_all(points, total, cosine), 1.0
-    groups = components(links.toDF("a", "b"))
-    answer = points.join(counts, "id").join(groups, "id", "left")
-    answer = answer.select("unit", "copies", "links", F.coalesce("component", "id").alias("component"))
+            groups = components(links)
+    groups = points.select("id", "first").join(groups, "id")
+    groups = join_measured(groups, groups.groupBy("component").agg(F.min("first").alias("lowest")), "component").select("id", "lowest")
+    answer = points.join(counts, "id", "left").join(groups, "id", "left")
+    answer = answer.select("unit", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("lowest", "first").alias("component"))
     n_links = F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long")
     component = F.coalesce("component", "vec_id")
     return join_measured(rows, answer, "unit", "left").select(

@@ -203,11 +203,32 @@ def test_vectors_against_all_pairs(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_different_vectors_under_one_id_keep_their_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (3, [1.0, 0.0]), (4, [0.01, 1.0])]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 1, 1), (1, 1, 1), (3, 1, 1), (4, 1, 1)]
+
+
+def test_small_and_large_tables_are_searched_by_graphs(spark, monkeypatch):
+    """Groups of all sizes are found without a comparison of all vectors."""
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 200)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(near_vectors, "_link_all", None)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1200, 32))
+    x[300:500] = x[0] + 0.1 * rng.normal(size=(200, 32))
+    x[500:700] = x[1:201] + 0.1 * rng.normal(size=(200, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    true = (x @ x.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = np.array([r["n_links"] for r in near_vectors.near_vectors(table).orderBy("vec_id").collect()])
+    assert (found <= true).all() and (found[true > 0] == true[true > 0]).mean() >= 0.95
+
+
 def test_vectors_with_rare_links_are_all_linked(spark, monkeypatch):
     """Small clusters part many of the few pairs, so that only a comparison of all vectors finds them."""
     monkeypatch.setattr(near_vectors, "SHARD_ROWS", 4)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 500)
-    monkeypatch.setattr(near_vectors, "COMPARE_ROWS", 0)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1600, 24))
     x[:30] = x[30:60] + 0.42 * rng.normal(size=(30, 24))
