@@ -62,6 +62,18 @@ def usable_option_rows(rows: DataFrame, check: DataFrame) -> DataFrame:
     return rows.join(rules, "file_path", "left").where(F.coalesce("file_ok", F.lit(True)))
 
 
+def rest_of_row(columns):
+    """A hash ``_rest`` that tells apart rows which differ in these columns alone, NULLs included."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).alias("_rest")
+
+
+def without_repeats(rows: DataFrame, keys, rest, tag: str) -> DataFrame:
+    """``keys`` and the boolean ``tag`` of raw rows, once for all rows equal in ``keys`` and ``rest``."""
+    rows = rows.select(*keys, rest_of_row(rest), tag)
+    # Almost no row repeats, so rows are dealt out first: comparing before that would only fill memory.
+    return rows.repartition(*keys, "_rest").groupBy(*keys, "_rest").agg(F.bool_or(tag).alias(tag)).drop("_rest")
+
+
 def conform_items(rows: DataFrame, strict_time: bool = False) -> DataFrame:
     """Type raw item text: silver's fourteen columns, plus ``ingest_dt`` when present.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from platewise.functions.money import line_amount
 from platewise.functions.parsing import parse_decimal, parse_flag, parse_quantity, parse_timestamp
-from platewise.operators.conform import loyalty_text
+from platewise.operators.conform import loyalty_text, rest_of_row
 from platewise.operators.headers import file_rules
 from platewise.schemas import ITEMS_FEED, OPTIONS_FEED
 from platewise.sources.raw import ITEM_CSV_COLUMNS
@@ -79,11 +79,15 @@ def quarantine_bad_item_rows(rows: DataFrame, check: DataFrame) -> DataFrame:
 
 def duplicate_bronze_rows(rows: DataFrame) -> DataFrame:
     """Groups of raw item rows equal in all thirteen CSV columns that occur more than once."""
+    keys = ITEM_CSV_COLUMNS[:7]
+    rows = rows.select(*keys, rest_of_row(ITEM_CSV_COLUMNS[7:]), F.xxhash64("file_path").alias("_file"), "ingest_dt")
     return (
-        rows.groupBy(*ITEM_CSV_COLUMNS)
+        # Almost no row repeats, so rows are dealt out first: counting before that would only fill memory.
+        rows.repartition(*keys, "_rest")
+        .groupBy(*keys, "_rest")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("file_path").alias("files"),
+            F.count_distinct("_file").alias("files"),
             F.min("ingest_dt").alias("first_ingest_dt"),
             F.max("ingest_dt").alias("last_ingest_dt"),
         )

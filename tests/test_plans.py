@@ -37,3 +37,8 @@ def test_scans_prune_columns(spark):
 def test_top_k_is_limited_before_shuffle(spark):
     text = plan_text(jobs.top_customers_by_location(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_repeated_lines_are_dealt_out_once(spark):
+    text = plan_text(jobs.duplicate_bronze_rows(spark, data_dir("sf0.001")))
+    assert text.count("Exchange ") == 1 and "SortAggregate" not in text
