@@ -21,10 +21,14 @@ from platewise.operators.conform import (
     SILVER_ITEM_COLUMNS,
     SILVER_OPTION_COLUMNS,
     accepted_item_rows,
+    conform_items,
+    conform_options,
     loyalty_text,
     usable_option_rows,
+    without_repeats,
 )
-from platewise.operators.orders import FCT_ORDER_COLUMNS, option_totals as _option_totals
+from platewise.operators.orders import FCT_ORDER_COLUMNS
+from platewise.operators.orders import fct_order as _fct_order, item_totals as _item_totals, option_totals as _option_totals
 from platewise.plans.build import OrderTables
 from platewise.plans.stored import StoredTables
 from platewise.schemas import FCT_CUSTOMER_DAY, FCT_ORDER, SILVER_ORDER_ITEMS, SILVER_ORDER_OPTIONS
@@ -109,20 +113,13 @@ def fct_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_order_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact with raw rows repeated within files or by re-sent files counted once."""
-    return _without_repeats_tables(spark, source_dir).fct_order
-
-
-def _without_repeats_tables(spark: SparkSession, source_dir: str) -> OrderTables:
     tables = OrderTables(spark, source_dir)
     check = tables.header_check
-    items = accepted_item_rows(tables.item_rows, check).dropDuplicates(ITEM_CSV_COLUMNS)
-    options = usable_option_rows(tables.option_rows, check).dropDuplicates(OPTION_CSV_COLUMNS)
-    return OrderTables(
-        spark,
-        source_dir,
-        item_rows=items.drop("batch_accepted", "has_loyalty_column"),
-        option_rows=options.drop("file_ok"),
-    )
+    items = accepted_item_rows(tables.item_rows, check)
+    items = without_repeats(items, ITEM_CSV_COLUMNS[:9], ITEM_CSV_COLUMNS[9:], "has_loyalty_column")
+    options = usable_option_rows(tables.option_rows, check)
+    options = without_repeats(options, OPTION_CSV_COLUMNS[:4], OPTION_CSV_COLUMNS[4:], "file_ok")
+    return _fct_order(_item_totals(conform_items(items)), _option_totals(conform_options(options)))
 
 
 # Reports on the fact.

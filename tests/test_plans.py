@@ -42,3 +42,9 @@ def test_top_k_is_limited_before_shuffle(spark):
 def test_repeated_lines_are_dealt_out_once(spark):
     text = plan_text(jobs.duplicate_bronze_rows(spark, data_dir("sf0.001")))
     assert text.count("Exchange ") == 1 and "SortAggregate" not in text
+
+
+def test_rows_are_compared_without_sorting_them(spark):
+    text = plan_text(jobs.fct_order_without_repeats(spark, data_dir("sf0.001")))
+    assert "keys=[order_id" in text
+    assert not [line for line in text.splitlines() if "SortAggregate" in line and "order_id" in line]
