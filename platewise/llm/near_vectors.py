@@ -318,6 +318,23 @@ def _recall(sample: DataFrame, counts: DataFrame) -> float:
     return 1.0 if shares[0] is None else min(shares)
 
 
+def _units(vectors: pa.ListArray) -> list[bytes | None]:
+    """Each vector at length 1, as bytes; None for those without a direction."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    starts, units = np.cumsum(sizes) - sizes, [None] * len(sizes)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        x = values[starts[rows, None] + np.arange(size)]
+        top = np.abs(x).max(1)
+        usable = np.isfinite(top) & (top > 0)
+        x = x[usable] / top[usable, None]
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        for row, one in zip(rows[usable].tolist(), x):
+            units[row] = one.tobytes()
+    return units
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Link vectors whose cosine reaches the limit and group them by their links.
 
@@ -336,13 +353,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def unit(batches):
         for batch in batches:
-            units = []
-            for vector in batch.column(1).to_pylist():
-                x = np.array(vector if vector and None not in vector else [0.0], dtype=np.float64)
-                top = np.abs(x).max()
-                x = x / top if np.isfinite(top) and top > 0 else None
-                units.append(None if x is None else (x / np.linalg.norm(x)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], ["vec_id", "unit"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_units(batch.column(1)), pa.binary())], ["vec_id", "unit"])
 
     columns = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     rows = checkpointed(columns.mapInArrow(unit, "vec_id long, unit binary"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -324,3 +325,11 @@ def test_shards_are_even_and_gapless(spark, none):
     assert len(sizes) == 16 and len(got) == 3001 and sizes.max() < 1.1 * sizes.min()
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
     assert sharding.shard_documents(none).count() == 0
+
+
+def test_equal_vectors_are_equal_points_whatever_rows_surround_them():
+    made_up = [[3.0, 4.0], None, [], [0.0, 0.0], [None, 1.0], [float("inf"), 1.0], *np.random.default_rng(0).normal(size=(300, 64)).tolist()]
+    vectors = pa.array(made_up, pa.list_(pa.float64()))
+    units = near_vectors._units(vectors)
+    assert np.frombuffer(units[0]).tolist() == [0.6, 0.8] and units[1:6] == [None] * 5
+    assert units == [near_vectors._units(vectors[i : i + 1])[0] for i in range(len(vectors))]
