@@ -82,3 +82,10 @@ def test_reports_share_a_stored_fact_that_is_never_stale(spark):
     for name in os.listdir(changed):
         shutil.copy(os.path.join(changed, name), source)
     assert jobs.location_performance(spark, source).first()["revenue_net"] == 4.0
+
+
+def test_loads_are_stored_without_moving_rows(spark, tmp_path):
+    lake = incremental.IncrementalLake(spark, str(tmp_path))
+    lake._write(spark.range(0, 300, 1, 3), "order_lines", "one")
+    files = spark.read.parquet(lake.path("order_lines/one")).groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
+    assert sorted(r[1:] for r in files) == [(0, 99), (100, 199), (200, 299)]
