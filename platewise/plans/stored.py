@@ -51,7 +51,8 @@ def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     if rows is None:
         rows = f"rows-{uuid.uuid4().hex}"
         fct = build.OrderTables(spark, source_dir).fct_order
-        fct.select(*FCT_ORDER.fieldNames()).hint("rebalance").sortWithinPartitions("order_date").write.parquet(f"{area}/{rows}")
+        # The join has dealt out the rows already; doing so again would only move and sort them.
+        fct.select(*FCT_ORDER.fieldNames()).sortWithinPartitions("order_date").write.parquet(f"{area}/{rows}")
         spark.createDataFrame([(rows,)], "rows string").coalesce(1).write.mode("append").parquet(listed)
     return read_table(spark, f"{area}/{rows}", FCT_ORDER)
 

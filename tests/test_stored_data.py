@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from platewise.functions import parsing
-from platewise.plans import incremental, jobs
+from platewise.plans import build, incremental, jobs, stored
 from platewise.schemas import FCT_ORDER
 from platewise.sources import catalog, csv_feed
 from tests.rawdata import RawFolder
@@ -89,3 +89,11 @@ def test_loads_are_stored_without_moving_rows(spark, tmp_path):
     lake._write(spark.range(0, 300, 1, 3), "order_lines", "one")
     files = spark.read.parquet(lake.path("order_lines/one")).groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
     assert sorted(r[1:] for r in files) == [(0, 99), (100, 199), (200, 299)]
+
+
+def test_facts_are_stored_without_moving_rows(spark, monkeypatch):
+    source = RawFolder().deliver("order_items", D(2023, 3, 2), ITEMS + "o1,l1,r1,c1,2023-03-01T10:00:00.000Z,3.0,1,true").write()
+    columns = [F.col("id").cast("string").alias(f.name) if f.name == "order_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in FCT_ORDER.fields]
+    monkeypatch.setattr(build.OrderTables, "fct_order", spark.range(0, 300, 1, 3).select(*columns))
+    files = stored.stored_fact(spark, source).groupBy(F.input_file_name()).agg(F.min(F.col("order_id").cast("int")), F.max(F.col("order_id").cast("int"))).collect()
+    assert sorted(r[1:] for r in files) == [(0, 99), (100, 199), (200, 299)]
