@@ -293,13 +293,15 @@ def test_language_model_equals_a_plain_one(spark, none):
     train = [t for t, r in zip(tokens, rows) if not r[2]]
     words = Counter(w for t in train for w in t)
     pairs = Counter(p for t in train for p in zip(["", *t], t))
+    runs = Counter(r for t in train for r in zip(["", *t], t, t[1:]))
     normaliser, m = sum(words.values()) + 0.1 * (len(words) + 1), language_model.CONTEXT_WEIGHT
     base, score = Counter(), Counter()
     for (i, _, _), text in zip(rows, tokens):
-        for v, w in zip(["", *text], text):
+        for u, v, w in zip([None, "", *text], ["", *text], text):
             share = (words[w] + 0.1) / normaliser
             base[i] += math.log10(share)
-            score[i] += math.log10((pairs[v, w] + m * share) / ((words[v] if v else len(train)) + m))
+            share = (pairs[v, w] + m * share) / ((words[v] if v else len(train)) + m)
+            score[i] += math.log10((runs[u, v, w] + m * share) / (pairs[u, v] + m) if v else share)
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     got = language_model.score_texts(docs, tokens_per_shard=100).collect()
     assert len(got) == len(base)
