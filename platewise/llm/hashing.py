@@ -7,7 +7,6 @@ of every range of a block available at once, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +33,24 @@ _CASELESS[65:91] += 32
 CASELESS_BYTE_VALUES = BYTE_VALUES[_CASELESS]
 
 
-@cache
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2**64."""
-    inverse = pow(_MULTIPLIER, -1, 1 << 64)
-    up, down = (np.full(length, np.uint64(m), dtype=np.uint64) for m in (_MULTIPLIER, inverse))
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+_POWERS_STEP = 1 << 18
+_longest_powers: list[np.ndarray] = []
+
+
+def _powers(length: int) -> list[np.ndarray]:
+    """At least ``length`` powers of the multiplier and of its inverse modulo 2**64; only the longest tables are kept."""
+    if not _longest_powers or len(_longest_powers[0]) < length:
+        _longest_powers.clear()
+        for factor in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)):
+            powers = np.full(-(-length // _POWERS_STEP) * _POWERS_STEP, np.uint64(factor), dtype=np.uint64)
+            powers[0] = 1
+            _longest_powers.append(np.cumprod(powers, dtype=np.uint64, out=powers))
+    return _longest_powers
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values=BYTE_VALUES) -> np.ndarray:
     """A 64-bit hash of each byte range ``data[start:end]``; equal bytes give equal hashes."""
-    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
+    up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPACE = "▁"
 _CACHE_WORDS = 400_000
 _BATCH_BYTES = 1_000_000
+_ROWS_AT_ONCE = 256
 
 
 class CharacterMap:
@@ -75,7 +76,12 @@ class PieceCodec:
             and proto.trainer_spec.byte_fallback
             and not proto.trainer_spec.treat_whitespace_as_suffix
         )
-        self.words: dict[str, list[int]] = {"": [self.processor.piece_to_id(SPACE)]}
+        #: Ids of known words as 32-bit integers: lists of them would take several times the memory.
+        self.words: dict[str, bytes] = {"": self._packed([self.processor.piece_to_id(SPACE)])}
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
 
     def normalise(self, text: str) -> tuple[bytes, np.ndarray]:
         """The normalised text, and per byte of it (and its end) the original byte offset."""
@@ -120,12 +126,12 @@ class PieceCodec:
             if known is None:
                 if len(words) >= _CACHE_WORDS:
                     words.clear()
-                    words[""] = [self.processor.piece_to_id(SPACE)]
-                known = words[word] = self.processor.encode(word)
+                    words[""] = self._packed([self.processor.piece_to_id(SPACE)])
+                known = words[word] = self._packed(self.processor.encode(word))
             ids.append(known)
         if blanks:
-            ids.append(self.processor.encode(" " * (blanks - 1)) if blanks > 1 else words[""])
-        return list(chain.from_iterable(ids))
+            ids.append(self._packed(self.processor.encode(" " * (blanks - 1))) if blanks > 1 else words[""])
+        return array("i", b"".join(ids)).tolist()
 
     def ends(self, text: str, ids: list[int]) -> np.ndarray:
         """Original byte offset at which each piece ends; the next piece starts there."""
@@ -151,7 +157,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches):
         codec = PieceCodec(model)
         names, types = ("doc_id", "ids", "ends", "decoded"), (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string())
-        for batch in batches:
+        for batch in (b.slice(first, _ROWS_AT_ONCE) for b in batches for first in range(0, b.num_rows, _ROWS_AT_ONCE)):
             rows, size = [], 0
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = codec.encode(text or "")

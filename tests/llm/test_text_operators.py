@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from platewise.llm import fingerprints, language_model, mixing, near_texts, near_vectors, pieces, secrets, sharding, toxicity, url_filter
+from platewise.llm import fingerprints, hashing, language_model, mixing, near_texts, near_vectors, pieces, secrets, sharding, toxicity, url_filter
 from platewise.llm.components import components
 from platewise.llm.queries import URL_RULES, piece_model_path
 
@@ -311,6 +311,12 @@ def test_language_model_equals_a_plain_one(spark, none):
     assert language_model.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_hash_tables_are_kept_once_whatever_the_length_of_texts():
+    long, short = hashing._powers(700_000), hashing._powers(10)
+    assert short[0] is long[0] and short[1] is long[1]
+    assert (long[0][:1000] * long[1][:1000] == 1).all()
+
+
 def test_trie_finds_every_pair():
     rng = np.random.default_rng(5)
     values = np.unique(rng.integers(0, 1 << 40, 5000, dtype=np.uint64))
